@@ -47,6 +47,11 @@ def spark_interval(duration: str | int | float | _dt.timedelta) -> str:
     return f"{duration_micros(duration)} microseconds"
 
 
+def micros_interval(micros: int) -> str:
+    """A length in microseconds as interval text."""
+    return f"{int(micros)} microseconds"
+
+
 def epoch_micros(ts: _dt.datetime) -> int:
     if ts.tzinfo is None:
         ts = ts.replace(tzinfo=_dt.timezone.utc)

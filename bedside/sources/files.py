@@ -19,7 +19,6 @@ from bedside import settings
 from bedside.sources.lines import decode_lines
 
 READINGS_CSV_SCHEMA = "seq BIGINT, patient_id INT, heart_rate DOUBLE"
-ALERT_CSV_SCHEMA = "patient_id INT, prev_window_start TIMESTAMP, curr_window_start TIMESTAMP, avg_hr DOUBLE"
 TICK_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssxxx"
 ALERT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
@@ -60,9 +59,11 @@ def read_tick_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_alerts_csv(alerts: DataFrame, path: str, *, mode: str = "append") -> None:
+def write_alerts_csv(
+    alerts: DataFrame, path: str, *, mode: str = "append", key: str = settings.KEY, avg_col: str = settings.AVG
+) -> None:
     (
-        alerts.select("patient_id", "prev_window_start", "curr_window_start", "avg_hr")
+        alerts.select(key, "prev_window_start", "curr_window_start", avg_col)
         .write.mode(mode)
         .option("header", True)
         .option("timestampFormat", ALERT_TIME_FORMAT)
@@ -70,11 +71,18 @@ def write_alerts_csv(alerts: DataFrame, path: str, *, mode: str = "append") -> N
     )
 
 
-def read_alerts_csv(spark: SparkSession, path: str) -> DataFrame:
+def alert_csv_schema(key: str = settings.KEY, key_type: str = "int", avg_col: str = settings.AVG) -> str:
+    return f"{key} {key_type}, prev_window_start TIMESTAMP, curr_window_start TIMESTAMP, {avg_col} DOUBLE"
+
+
+def read_alerts_csv(
+    spark: SparkSession, path: str, *, key: str = settings.KEY, key_type: str = "int", avg_col: str = settings.AVG
+) -> DataFrame:
     """The alert log with its declared schema; a log never written reads as empty."""
+    schema = alert_csv_schema(key, key_type, avg_col)
     try:
         return (
-            spark.read.schema(ALERT_CSV_SCHEMA)
+            spark.read.schema(schema)
             .option("header", True)
             .option("timestampFormat", ALERT_TIME_FORMAT)
             .csv(path)
@@ -82,4 +90,4 @@ def read_alerts_csv(spark: SparkSession, path: str) -> DataFrame:
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-        return spark.createDataFrame([], ALERT_CSV_SCHEMA)
+        return spark.createDataFrame([], schema)
