@@ -5,7 +5,7 @@ task.  Here the rows are range-partitioned and sorted by the order instead;
 each task numbers its own rows, and a small table of per-partition (and per
 key) counts gives every partition its offset.  The count table has one row
 per partition and key fragment, so it is small enough to broadcast whatever
-the data volume, and a hot key is split across as many partitions as the
+the data volume (per key, one row per key fragment), and a hot key is split across as many partitions as the
 range partitioner gives it.
 
 The numbering is deterministic when the order is total or when rows that tie
@@ -40,22 +40,23 @@ def dense_index(
     sorted_df = sorted_df.withColumn("_part", F.shiftright("_mid", _SHIFT))
 
     # Rows per (partition, key) and the first id in it: one row per fragment.
-    frags = sorted_df.groupBy("_part", *keys).agg(
+    frag_keys = [f"_key{i}" for i in range(len(keys))]
+    frags = sorted_df.groupBy(F.col("_part").alias("_fpart"), *[F.col(k).alias(a) for k, a in zip(keys, frag_keys)]).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first")
     )
     # Offsets of each fragment within its key (or globally): a running sum
     # over the fragment table, which is partitioned by key and ordered by
     # partition, so it stays small and spreads across keys.
-    frag_order = Window.partitionBy(*key_cols).orderBy("_part") if keys else Window.orderBy("_part")
+    frag_order = Window.partitionBy(*frag_keys).orderBy("_fpart") if keys else Window.orderBy("_fpart")
     frags = frags.withColumn(
         "_offset",
-        F.sum("_cnt").over(frag_order.rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_part", *keys, F.coalesce("_offset", F.lit(0)).alias("_offset"), "_first")
-
-    cond = [sorted_df["_part"] == frags["_part"]] + [
-        sorted_df[k].eqNullSafe(frags[k]) for k in keys
-    ]
-    joined = sorted_df.join(F.broadcast(frags), cond, "inner")
-    index = joined["_offset"] + (joined["_mid"] - joined["_first"]) + F.lit(start)
-    out_cols = [sorted_df[c] for c in df.columns]
-    return joined.select(*out_cols, index.cast("bigint").alias(name))
+        F.coalesce(F.sum("_cnt").over(frag_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).drop("_cnt")
+
+    cond = [F.col("_part") == F.col("_fpart")] + [F.col(k).eqNullSafe(F.col(a)) for k, a in zip(keys, frag_keys)]
+    # Without keys the fragment table has one row per partition and is
+    # broadcast; with keys it grows with the number of keys, so adaptive
+    # execution picks the join from its measured size.
+    joined = sorted_df.join(F.broadcast(frags) if not keys else frags, cond, "inner")
+    index = F.col("_offset") + (F.col("_mid") - F.col("_first")) + F.lit(start)
+    return joined.select(*df.columns, index.cast("bigint").alias(name))
