@@ -91,3 +91,10 @@ def read_alerts_csv(
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
         return spark.createDataFrame([], schema)
+
+
+def land_delivery(rows: DataFrame, folder: str, name: str) -> str:
+    """Land one delivery of rows as NDJSON files in ``folder/name`` for the monitor to pick up."""
+    path = f"{folder}/{name}"
+    rows.write.mode("errorifexists").option("timestampFormat", TICK_TIME_FORMAT).json(path)
+    return path
