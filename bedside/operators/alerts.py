@@ -35,23 +35,23 @@ def alert_windows(
     window: str = settings.WINDOW,
     avg_col: str = settings.AVG,
     extra_keys: tuple[str, ...] = (),
+    unique_windows: bool = True,
 ) -> DataFrame:
     """Alerts with the later window's unrounded mean.
 
     Columns: ``extra_keys``, key, prev_window_start, curr_window_start,
-    ``avg_col``.  ``windows`` holds at most one row per key and window start;
-    if it holds more (a null key reported twice) a window breaches when any
-    copy does and reports the largest mean.
+    ``avg_col``.  With ``unique_windows`` the input holds one row per key and
+    window start, as ``window_stats`` makes it.  Otherwise (stored reports,
+    where a null key may appear twice) the copies are merged first: a window
+    breaches when any copy does and reports the largest mean.
     """
     if consecutive < 1:
         raise ValueError("consecutive must be at least 1")
     wm = duration_micros(window)
     groups = [*extra_keys, key]
-    breaches = (
-        windows.where(is_breach(avg_col, threshold))
-        .groupBy(*groups, "window_start")
-        .agg(F.max(avg_col).alias(avg_col))
-    )
+    breaches = windows.where(is_breach(avg_col, threshold)).select(*groups, "window_start", avg_col)
+    if not unique_windows:
+        breaches = breaches.groupBy(*groups, "window_start").agg(F.max(avg_col).alias(avg_col))
     copies = _forward_copies(breaches, "window_start", consecutive, wm)
     counted = copies.groupBy(*groups, "_target").agg(
         F.count(F.lit(1)).alias("_hits"),
@@ -74,6 +74,7 @@ def sustained_alerts(
     window: str = settings.WINDOW,
     avg_col: str = settings.AVG,
     extra_keys: tuple[str, ...] = (),
+    unique_windows: bool = True,
 ) -> DataFrame:
     """Alerts as the monitor logs them: the mean rounded to 2 decimals, halves to even."""
     alerts = alert_windows(
@@ -84,6 +85,7 @@ def sustained_alerts(
         window=window,
         avg_col=avg_col,
         extra_keys=extra_keys,
+        unique_windows=unique_windows,
     )
     return alerts.withColumn(avg_col, round_half_even(avg_col, 2))
 
@@ -153,12 +155,12 @@ def threshold_sweep(
     One pass: each window is copied forward ``max(run_lengths)`` steps; per
     ``(key, start)`` the lowest level over the last N windows decides, for
     every threshold at once, whether N adjacent windows breach.  Null and NaN
-    means count as -infinity, so they never breach.
+    means count as -infinity, so they never breach.  ``windows`` holds one
+    row per key and window start, as ``window_stats`` makes it.
     """
     wm = duration_micros(window)
     longest = max(run_lengths)
     level = windows.select(key, "window_start", breach_level(avg_col).alias("_level"))
-    level = level.groupBy(key, "window_start").agg(F.max("_level").alias("_level"))
     copies = _forward_copies(level, "window_start", longest, wm)
     aggs = []
     for n in run_lengths:

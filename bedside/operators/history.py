@@ -47,6 +47,7 @@ def report_alerts(
         window=window,
         avg_col="avg_hr",
         extra_keys=("run_id",),
+        unique_windows=False,
     )
 
 

@@ -113,10 +113,11 @@ def batch_writer(run: MonitorRun, cfg: MonitorSettings):
     wm = duration_micros(cfg.window)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        # The micro-batch is computed once and reused by both writes.
         batch.persist()
         try:
+            if batch.isEmpty():
+                return
             report = batch.select(cfg.key, "window_start", "window_end", cfg.avg_col, "n")
             report.write.mode("overwrite").parquet(f"{run.report_dir}/batch_id={batch_id}")
             alerts = batch.where("is_alert").select(
