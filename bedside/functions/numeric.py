@@ -19,18 +19,27 @@ def col_of(c: str | Column) -> Column:
 def exact_mean(value: str | Column) -> Column:
     """Aggregate: mean of the non-null values, summed exactly.
 
-    NaN anywhere gives NaN, no non-null value gives null.  Finite values are
-    summed as DECIMAL(38, 18), so the mean does not depend on the order in
-    which partial sums meet, and an average of exactly 100 stays exactly 100.
-    Infinities fall back to the floating-point mean (inf or NaN).
+    NaN anywhere gives NaN, no non-null value gives null.  Values that are
+    whole cents (most readings) are summed as integer cents; any other finite
+    value is summed as DECIMAL(38, 18) from its shortest decimal text.  The
+    mean therefore does not depend on the order in which partial sums meet,
+    and readings averaging exactly 100 give exactly 100.  The decimal path
+    runs only for the rows that need it, so the aggregate costs about what a
+    floating-point mean does.  Infinities fall back to the floating-point
+    mean (inf or NaN).
     """
     v = col_of(value)
-    dec = v.try_cast(EXACT_SUM_TYPE)
-    n_dec = F.count(dec)
+    in_cents = v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(1e15)) & (v == F.rint(v * F.lit(100.0)) / F.lit(100.0))
+    cents = F.when(in_cents, F.rint(v * F.lit(100.0)).cast("long"))
+    rest = F.when(~in_cents, v.try_cast(EXACT_SUM_TYPE))
     n_val = F.count(v)
+    n_exact = F.count(cents) + F.count(rest)
+    total = F.coalesce(F.sum(cents), F.lit(0)).cast(EXACT_SUM_TYPE) / F.lit(100) + F.coalesce(
+        F.sum(rest), F.lit(0).cast(EXACT_SUM_TYPE)
+    )
     return (
         F.when(n_val == 0, F.lit(None).cast("double"))
-        .when(n_dec == n_val, (F.sum(dec) / n_dec).cast("double"))
+        .when(n_exact == n_val, (total / n_val).cast("double"))
         .otherwise(F.avg(v))
     )
 
