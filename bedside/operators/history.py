@@ -7,7 +7,7 @@ is written again, identically or with new content.  The latest write of each
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedside import settings
@@ -18,17 +18,16 @@ from bedside.operators.alerts import sustained_alerts
 def current_reports(reports: DataFrame, *, batch_keys: tuple[str, ...] = ("run_id", "batch_id")) -> DataFrame:
     """Rows of the latest write of every micro-batch, identical rows once.
 
-    The window is per micro-batch, which holds a few windows of a run's
-    patients, and the following ``distinct`` reuses the same partitioning,
-    so the job shuffles once.  Null and NaN match their like.
+    The latest write per micro-batch is a small aggregate (one row per
+    batch); a left-semi join keeps the rows of those writes, and adaptive
+    execution broadcasts the aggregate when it is small, so the report rows
+    are not shuffled by batch and a batch written many times never lands in
+    one task.  ``distinct`` then removes replayed copies with map-side
+    combining.  Null and NaN match their like.
     """
-    latest = F.max("written_at").over(Window.partitionBy(*batch_keys))
-    return (
-        reports.withColumn("_latest", latest)
-        .where(F.col("written_at") == F.col("_latest"))
-        .drop("_latest")
-        .distinct()
-    )
+    latest = reports.groupBy(*batch_keys).agg(F.max("written_at").alias("written_at"))
+    kept = reports.join(latest, [*batch_keys, "written_at"], "left_semi")
+    return kept.select(*reports.columns).distinct()
 
 
 def report_alerts(

@@ -35,7 +35,7 @@ _PARSE_SCHEMA = StructType(
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 # The heart_rate field given as a JSON string.
 QUOTED_RATE = r'"heart_rate"\s*:\s*"'
-BLANK = r"^\s*$"
+BLANK = r"(?U)^\s*$"
 
 
 def base_name(path: str | Column) -> Column:
