@@ -62,3 +62,20 @@ FROM ({kept_readings_sql()}) WHERE is_late
 
 # Restarted at 2026-06-17 00:00 UTC.
 RESTARTED_STREAM_ALERTS = _alerts(_windows(kept_readings_sql(ORIGIN_US + 3 * 86400 * 1000000)))
+
+# The batch that finalises each window: the first whose eviction watermark
+# M(b - 1) - 4 min reaches the window's end; the marker batch and the one
+# after it finalise the rest.
+STREAM_WINDOW_REPORT_BATCHES = f"""
+WITH r AS (SELECT ((epoch_us(arrived_at) - {ORIGIN_US}) // 30000000) AS slot, event_time FROM vital_readings),
+s AS (SELECT slot, max(event_time) AS m FROM r GROUP BY slot),
+e AS (
+  SELECT row_number() OVER (ORDER BY slot) + 1 AS batch_no,
+         epoch_us(max(m) OVER (ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) - 240000000 AS at
+  FROM s
+),
+w AS ({STREAM_WINDOWS})
+SELECT w.*, coalesce((SELECT min(batch_no) FROM e WHERE e.at >= epoch_us(w.window_end)),
+                     (SELECT count(*) + 2 FROM s)) AS batch_no
+FROM w
+"""
