@@ -92,7 +92,9 @@ def monitor_replay(
     """Prepare -> replay -> stream monitor; returns where the run wrote."""
     csv = write_prepared(spark, prepared)
     ticks = write_replay(spark, csv, max_ticks=max_ticks)
-    cfg = MonitorSettings(threshold=threshold)
+    # A replay holds one reading per bed and tick; a few state partitions per
+    # core keep its micro-batches short.
+    cfg = MonitorSettings(threshold=threshold, state_partitions=spark.sparkContext.defaultParallelism)
     return run_monitor(spark, ticks, work_dir(spark, "monitor"), cfg), cfg
 
 

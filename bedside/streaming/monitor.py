@@ -50,6 +50,9 @@ class MonitorSettings:
     threshold: float = settings.THRESHOLD
     consecutive: int = settings.CONSECUTIVE
     max_files_per_trigger: int | None = None
+    # Partitions of the checkpointed state, fixed when a checkpoint is first
+    # created; None keeps the session's spark.sql.shuffle.partitions.
+    state_partitions: int | None = None
 
 
 @dataclasses.dataclass
@@ -139,6 +142,19 @@ def batch_writer(run: MonitorRun, cfg: MonitorSettings):
     return write
 
 
+def start_with_partitions(spark: SparkSession, writer, partitions: int | None):
+    """Start a streaming query whose new state uses ``partitions`` partitions."""
+    if not partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_monitor(
     spark: SparkSession,
     source_dir: str,
@@ -159,13 +175,13 @@ def run_monitor(
         checkpoint_dir=checkpoint_dir or f"{out_dir}/checkpoint",
     )
     stream = finalised_windows(read_landed(spark, source_dir, cfg), cfg)
-    query = (
+    writer = (
         stream.writeStream.outputMode("append")
         .foreachBatch(batch_writer(run, cfg))
         .option("checkpointLocation", run.checkpoint_dir)
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    query = start_with_partitions(spark, writer, cfg.state_partitions)
     query.awaitTermination()
     progress = query.recentProgress
     run.batches = len(progress)
