@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -47,3 +47,41 @@ def approx_daily_patients(readings: DataFrame, *, rsd: float = 0.01) -> DataFram
         .groupBy(day.alias("day"))
         .agg(F.approx_count_distinct("patient_id", rsd=rsd).cast("double").alias("approx_patients"))
     )
+
+
+def monitor_dropouts(
+    readings: DataFrame,
+    *,
+    key: str = "patient_id",
+    time: str = "event_time",
+    tick_seconds: int = 30,
+    min_missing: int = 2,
+) -> DataFrame:
+    """Gaps where a key's monitor stopped reporting.
+
+    Readings fall into epoch-aligned ticks of ``tick_seconds``.  Between two
+    consecutive ticks of a key that hold readings, the ticks in between are
+    missing; a gap of at least ``min_missing`` missing ticks is a dropout,
+    reported from the end of the last tick with data to the start of the
+    next one.  Null keys and null times are ignored.
+
+    The per-key ordering runs over distinct ticks, bounded by the key's time
+    span divided by the tick length; a key with a large share of the
+    readings is first reduced to its ticks by a map-side distinct.
+    """
+    tick_us = int(tick_seconds) * 1_000_000
+    u = F.unix_micros(F.col(time))
+    ticks = (
+        readings.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+        .select(F.col(key), (u - F.pmod(u, F.lit(tick_us))).alias("_tick"))
+        .distinct()
+    )
+    by_key = Window.partitionBy(key).orderBy("_tick")
+    gaps = ticks.withColumn("_prev", F.lag("_tick").over(by_key)).where(F.col("_prev").isNotNull())
+    missing = ((F.col("_tick") - F.col("_prev")) / F.lit(tick_us) - 1).cast("bigint")
+    return gaps.where(missing >= F.lit(int(min_missing))).select(
+        F.col(key),
+        F.timestamp_micros(F.col("_prev") + F.lit(tick_us)).alias("gap_start"),
+        F.timestamp_micros("_tick").alias("gap_end"),
+        missing.alias("missing_ticks"),
+    )

@@ -66,3 +66,14 @@ SELECT source_file, min(arrived_at) AS arrived_at, count(*) AS n_rows,
        min(event_time) AS min_event_time, max(event_time) AS max_event_time
 FROM vital_readings GROUP BY source_file
 """
+
+# Gaps of at least two missing 30-second ticks between ticks with readings.
+MONITOR_DROPOUTS = """
+WITH t AS (
+  SELECT DISTINCT patient_id, epoch_us(event_time) - epoch_us(event_time) % 30000000 AS tick
+  FROM vital_readings WHERE patient_id IS NOT NULL AND event_time IS NOT NULL
+), g AS (SELECT *, lag(tick) OVER (PARTITION BY patient_id ORDER BY tick) AS prev FROM t)
+SELECT patient_id, make_timestamp(prev + 30000000) AS gap_start, make_timestamp(tick) AS gap_end,
+       (tick - prev) // 30000000 - 1 AS missing_ticks
+FROM g WHERE prev IS NOT NULL AND (tick - prev) // 30000000 - 1 >= 2
+"""

@@ -24,3 +24,8 @@ def file_ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct patients with readings per UTC day."""
     return q.approx_daily_patients(vital_readings(spark, data_dir, ["patient_id", "event_time"]))
+
+
+def monitor_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient, the gaps of at least two missing 30-second readings."""
+    return q.monitor_dropouts(vital_readings(spark, data_dir, ["patient_id", "event_time"]))

@@ -17,6 +17,7 @@ CASES = [
     (history.first_logged_alerts, history_sql.FIRST_LOGGED_ALERTS),
     (quality.repeated_readings, history_sql.REPEATED_READINGS),
     (quality.file_ingest_summary, history_sql.FILE_INGEST_SUMMARY),
+    (quality.monitor_dropouts, history_sql.MONITOR_DROPOUTS),
 ]
 
 
