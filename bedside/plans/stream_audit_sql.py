@@ -79,3 +79,15 @@ SELECT w.*, coalesce((SELECT min(batch_no) FROM e WHERE e.at >= epoch_us(w.windo
                      (SELECT count(*) + 2 FROM s)) AS batch_no
 FROM w
 """
+
+ALERT_LATENCY = f"""
+WITH r AS (SELECT ((epoch_us(arrived_at) - {ORIGIN_US}) // 30000000) AS slot, arrived_at FROM vital_readings),
+b AS (SELECT row_number() OVER (ORDER BY slot) AS batch_no, max_at AS landed_at
+      FROM (SELECT slot, max(arrived_at) AS max_at FROM r GROUP BY slot)),
+w AS ({STREAM_WINDOW_REPORT_BATCHES}),
+a AS ({STREAM_ALERTS})
+SELECT a.patient_id, a.curr_window_start, w.batch_no, b.landed_at,
+       (epoch_us(b.landed_at) - epoch_us(w.window_end)) / 1e6 AS latency_seconds
+FROM a JOIN w ON a.patient_id IS NOT DISTINCT FROM w.patient_id AND a.curr_window_start = w.window_start
+LEFT JOIN b ON b.batch_no = w.batch_no
+"""
