@@ -9,22 +9,34 @@ from bedside.sources import lines as ln
 from bedside.sources.tables import read_table
 
 
-def readable_lines(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    cols = columns or ["source_file", "line_no", "line", "arrived_at"]
-    return ln.readable_lines(read_table(spark, data_dir, "reading_lines", cols))
+def _readable(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    return ln.readable(read_table(spark, data_dir, "reading_lines", columns))
+
+
+def decoded_lines(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Readable lines decoded, each ``(source_file, line_no)`` once, with ``keep`` columns."""
+    lines = _readable(spark, data_dir, ["source_file", "line_no", "line", *keep])
+    decoded = lines.select("source_file", "line_no", *keep, *ln.decode_columns("line"))
+    return ln.once_per_line(decoded)
 
 
 def reading_lines_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank readable line decoded with the declared reading schema."""
-    lines = readable_lines(spark, data_dir, ["source_file", "line_no", "line"])
-    return ln.decode_lines(lines.where(~F.col("line").rlike(ln.BLANK)), keep=("source_file", "line_no"))
+    lines = _readable(spark, data_dir, ["source_file", "line_no", "line"]).where(~F.col("line").rlike(ln.BLANK))
+    decoded = lines.select("source_file", "line_no", *ln.decode_columns("line"))
+    return ln.once_per_line(decoded)
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readable lines that can never reach a window, with the reason."""
-    lines = readable_lines(spark, data_dir, ["source_file", "line_no", "line"])
+    """Readable lines that can never reach a window, with the reason.
+
+    Lines are judged before copies are removed, so only rejected lines
+    (with their text) are shuffled.
+    """
+    lines = _readable(spark, data_dir, ["source_file", "line_no", "line"])
     decoded = lines.select("source_file", "line_no", "line", *ln.decode_columns("line"))
     reason = ln.rejection_reason("line", "event_time")
-    return decoded.select("source_file", "line_no", "line", reason.alias("reason")).where(
+    rejected = decoded.select("source_file", "line_no", "line", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
+    return ln.once_per_line(rejected)

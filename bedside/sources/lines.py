@@ -93,6 +93,21 @@ def rejection_reason(line: str | Column, event_time: str | Column) -> Column:
     )
 
 
+def readable(lines: DataFrame) -> DataFrame:
+    """Lines of readable files (copies of a line not yet removed)."""
+    return lines.where(is_readable_file("source_file"))
+
+
+def once_per_line(df: DataFrame) -> DataFrame:
+    """Each ``(source_file, line_no)`` once.
+
+    Rows sharing ``(source_file, line_no)`` are copies of one line, so any
+    copy will do; callers decode first and drop the raw text where they can,
+    so the shuffle carries a few fields rather than whole lines.
+    """
+    return df.dropDuplicates(["source_file", "line_no"])
+
+
 def readable_lines(lines: DataFrame) -> DataFrame:
     """Lines of readable files, each ``(source_file, line_no)`` once."""
-    return lines.where(is_readable_file("source_file")).dropDuplicates(["source_file", "line_no"])
+    return once_per_line(readable(lines))
