@@ -170,35 +170,32 @@ def threshold_sweep(
     per_target = copies.groupBy(key, "_target").agg(
         F.max((F.col("_k") == 0).cast("int")).alias("_has_current"), *aggs
     )
-    cases = []
-    for t in thresholds:
-        for n in run_lengths:
-            fires = (
-                (F.col("_has_current") == 1)
-                & (F.col(f"_hits{n}") == n)
-                & (F.col(f"_min{n}") > F.lit(float(t)))
-            )
-            cases.append(
-                F.struct(
-                    F.lit(float(t)).alias("threshold"),
-                    F.lit(int(n)).alias("run_length"),
-                    fires.alias("fires"),
-                )
-            )
-    exploded = per_target.select(key, F.explode(F.array(*cases)).alias("c")).select(
-        key, "c.threshold", "c.run_length", "c.fires"
+    settings_grid = [(float(t), int(n)) for t in thresholds for n in run_lengths]
+    fires = [
+        (F.col("_has_current") == 1) & (F.col(f"_hits{n}") == n) & (F.col(f"_min{n}") > F.lit(t))
+        for t, n in settings_grid
+    ]
+    # Alerts per key and setting: one aggregation with a column per setting.
+    per_key = per_target.groupBy(key).agg(
+        *[F.count_if(f).alias(f"_a{i}") for i, f in enumerate(fires)]
     )
-    firing = exploded.where("fires")
-    # Distinct keys per setting, with a null key counted once: count the
-    # groups of a (setting, key) pre-aggregation.
-    per_key = firing.groupBy("threshold", "run_length", key).agg(F.count(F.lit(1)).alias("_n"))
-    counted = per_key.groupBy("threshold", "run_length").agg(
-        F.sum("_n").alias("n_alerts"), F.count(F.lit(1)).alias("n_patients")
-    )
-    grid = windows.sparkSession.createDataFrame(
-        [(float(t), int(n)) for t in thresholds for n in run_lengths],
-        "threshold double, run_length int",
+    stacked = per_key.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(t).alias("threshold"), F.lit(n).alias("run_length"), F.col(f"_a{i}").alias("_n")
+                    )
+                    for i, (t, n) in enumerate(settings_grid)
+                ]
+            )
+        ).alias("s")
+    ).select("s.*")
+    # A null key is one group of per_key, so it counts once among the keys.
+    counted = stacked.groupBy("threshold", "run_length").agg(
+        F.sum("_n").alias("n_alerts"), F.count_if(F.col("_n") > 0).alias("n_patients")
     )
+    grid = windows.sparkSession.createDataFrame(settings_grid, "threshold double, run_length int")
     return grid.join(counted, ["threshold", "run_length"], "left").select(
         "threshold",
         "run_length",
