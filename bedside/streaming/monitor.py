@@ -142,17 +142,30 @@ def batch_writer(run: MonitorRun, cfg: MonitorSettings):
     return write
 
 
+# Progress reports a query keeps; the late-row count sums them all.
+PROGRESS_KEPT = 100_000
+
+
 def start_with_partitions(spark: SparkSession, writer, partitions: int | None):
-    """Start a streaming query whose new state uses ``partitions`` partitions."""
-    if not partitions:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(int(partitions)))
+    """Start a streaming query whose new state uses ``partitions`` partitions.
+
+    The settings a query reads when it starts are applied for the start only
+    and the session's own values are put back afterwards.
+    """
+    settings_at_start = {"spark.sql.streaming.numRecentProgressUpdates": str(PROGRESS_KEPT)}
+    if partitions:
+        settings_at_start["spark.sql.shuffle.partitions"] = str(int(partitions))
+    before = {key: spark.conf.get(key, None) for key in settings_at_start}
+    for key, value in settings_at_start.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_monitor(
