@@ -33,7 +33,7 @@ from bedside.functions.numeric import is_breach, round_half_even
 from bedside.functions.timecols import duration_micros, micros_interval, shift, spark_interval
 from bedside.operators.windows import window_stats
 from bedside.sources.files import ALERT_TIME_FORMAT
-from bedside.sources.lines import READING_SCHEMA
+from bedside.sources.lines import READING_SCHEMA, decode_lines
 
 
 @dataclasses.dataclass(frozen=True)
@@ -50,6 +50,10 @@ class MonitorSettings:
     threshold: float = settings.THRESHOLD
     consecutive: int = settings.CONSECUTIVE
     max_files_per_trigger: int | None = None
+    # "json": the JSON reader with the declared schema.  "lines": each line
+    # decoded as raw reading text (bedside.sources.lines), the same decoding
+    # the batch jobs over landed lines use; for the reading schema only.
+    source_format: str = "json"
     # Partitions of the checkpointed state, fixed when a checkpoint is first
     # created; None keeps the session's spark.sql.shuffle.partitions.
     state_partitions: int | None = None
@@ -68,10 +72,12 @@ class MonitorRun:
 
 def read_landed(spark: SparkSession, source_dir: str, cfg: MonitorSettings) -> DataFrame:
     """The watched folder as a stream of readings, schema declared, never inferred."""
-    reader = spark.readStream.schema(cfg.schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if cfg.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(cfg.max_files_per_trigger))
-    return reader.json(source_dir)
+    if cfg.source_format == "lines":
+        return decode_lines(reader.text(source_dir), line="value")
+    return reader.schema(cfg.schema).json(source_dir)
 
 
 def finalised_windows(readings: DataFrame, cfg: MonitorSettings) -> DataFrame:
