@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sparse-profile jobs over ``events``."""
+"""Expected-result SQL (DuckDB dialect) for the sparse-profile jobs over ``events``."""
 
 from bedside.plans.vitals_sql import exact_mean_sql, round_even_sql
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for report-history, alert-log and quality jobs."""
+"""Expected-result SQL (DuckDB dialect) for report-history, alert-log and quality jobs."""
 
 from bedside.plans.vitals_sql import round_even_sql
 

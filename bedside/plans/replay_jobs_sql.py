@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for preparation, replay and the dense monitor."""
+"""Expected-result SQL (DuckDB dialect) for preparation, replay and the dense monitor."""
 
 from bedside.plans.vitals_sql import exact_mean_sql, round_even_sql
 

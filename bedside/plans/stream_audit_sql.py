@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the monitor's output from the landing log."""
+"""Expected-result SQL (DuckDB dialect) for the monitor's output from the landing log."""
 
 from bedside.plans.vitals_sql import exact_mean_sql, round_even_sql
 

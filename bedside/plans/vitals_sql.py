@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the batch jobs over ``vital_readings``.
+"""Expected-result SQL (DuckDB dialect) for the batch jobs over ``vital_readings``.
 
 Each constant states a job's result over the tables registered as views
 under their own names; the tests run it and compare it with the Spark job.

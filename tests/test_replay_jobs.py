@@ -1,4 +1,4 @@
-"""Preparation, replay files and the dense stream monitor, against reference SQL."""
+"""Preparation, replay files and the dense stream monitor, against expected-result SQL."""
 
 from __future__ import annotations
 
