@@ -117,9 +117,18 @@ def dense_stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _windows(spark, run, cfg)
 
 
+def summary_dir(run: MonitorRun) -> str:
+    return f"{run.report_dir.rsplit('/', 1)[0]}/summary"
+
+
 def monitor_demo_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demo: prepare, replay 60 ticks, stream, and read the alert CSV back."""
+    """The demo: prepare, replay 60 ticks, stream, read the alert CSV back.
+
+    The run's summary (non-empty batches, windows, alerts) is stored next to
+    its report and alerts.
+    """
     run, cfg = monitor_replay(spark, intake_prepared(spark, data_dir), max_ticks=settings.MAX_TICKS)
+    run_summary(spark, run, cfg).write.mode("overwrite").parquet(summary_dir(run))
     return read_alerts(spark, run, cfg)
 
 

@@ -80,3 +80,13 @@ def test_empty_input_gives_empty_output(spark):
     series = tick_series(prepared)
     assert series.count() == 0 and series_markers(series).count() == 0
     assert tuple(readings_profile(prepared).collect()[0]) == (0, 0, None, None)
+
+
+def test_demo_run_summary(spark):
+    from bedside.streaming.monitor import read_alerts
+
+    run, cfg = rj.monitor_replay(spark, rj.intake_prepared(spark, data_dir("sf0.01")), max_ticks=60)
+    summary = rj.run_summary(spark, run, cfg).collect()[0]
+    assert summary["n_windows"] == 450
+    assert summary["n_alerts"] == read_alerts(spark, run, cfg).count()
+    assert 1 <= summary["n_batches"] <= run.batches
