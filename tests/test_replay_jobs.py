@@ -90,3 +90,45 @@ def test_demo_run_summary(spark):
     assert summary["n_windows"] == 450
     assert summary["n_alerts"] == read_alerts(spark, run, cfg).count()
     assert 1 <= summary["n_batches"] <= run.batches
+
+
+def test_missing_inputs_fail(spark, tmp_path):
+    from bedside.sources import files
+
+    with pytest.raises(Exception):
+        rj.prepare_readings_job(spark, str(tmp_path)).count()
+    with pytest.raises(Exception):
+        files.read_readings_csv(spark, str(tmp_path / "absent")).count()
+
+
+def test_malformed_prepared_field_fails(spark, tmp_path):
+    from bedside.sources import files
+
+    path = tmp_path / "prepared"
+    path.mkdir()
+    # A made-up prepared-readings file whose second row has text for a number.
+    (path / "part-0.csv").write_text("seq,patient_id,heart_rate\n0,1,72.5\n1,two,80.0\n")
+    with pytest.raises(Exception):
+        files.read_readings_csv(spark, str(path)).collect()
+
+
+def test_tick_files_layout(spark):
+    import glob
+    import json
+    import os
+
+    from bedside.session import local_path
+
+    csv = rj.write_prepared(spark, rj.intake_prepared(spark, data_dir("sf0.001")))
+    folder = local_path(rj.write_replay(spark, csv))
+    ticks = sorted(glob.glob(os.path.join(folder, "tick=*")), key=lambda p: int(p.rsplit("=", 1)[1]))
+    for tick_dir in ticks:
+        parts = [p for p in os.listdir(tick_dir) if p.endswith(".json")]
+        assert len(parts) == 1
+        with open(os.path.join(tick_dir, parts[0]), encoding="utf-8") as fh:
+            rows = [json.loads(line) for line in fh]
+        keys = [r["patient_id"] for r in rows]
+        assert keys == sorted(keys)
+        assert all(r["event_time"].endswith("+00:00") for r in rows)
+    marker_rows = open(glob.glob(os.path.join(ticks[-1], "*.json"))[0], encoding="utf-8").read().splitlines()
+    assert all(json.loads(line)["heart_rate"] == 70.0 for line in marker_rows)
