@@ -8,10 +8,11 @@ per partition and key fragment, so it is small enough to broadcast whatever
 the data volume (per key, one row per key fragment), and a hot key is split across as many partitions as the
 range partitioner gives it.
 
-The sorted rows and their ids are checkpointed (reliably, to the session's
-checkpoint folder) before the counts are taken: the count table and the
-numbered rows must see the very same range partitions, and a recomputed
-range partitioner may sample different boundaries.  The numbering is
+The sorted rows and their ids are written once as a table in the session's
+checkpoint folder before the counts are taken: the count table and the
+numbered rows must see the very same ids, and a recomputed range
+partitioner may sample different boundaries.  An id encodes its partition
+and its place in it, so the table can be read back in any layout.  The numbering is
 deterministic when the order is total or when rows that tie are identical,
 which is the case for every caller in this package.
 """
@@ -21,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bedside.session import checkpoint_root
+from bedside.session import work_dir
 
 _SHIFT = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
@@ -42,9 +43,10 @@ def dense_index(
     keys = list(partition_by or [])
     key_cols = [F.col(k) for k in keys]
     sort_cols = key_cols + [F.col(o) if isinstance(o, str) else o for o in order]
-    checkpoint_root(df.sparkSession)
-    sorted_df = df.orderBy(*sort_cols).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    sorted_df = sorted_df.withColumn("_part", F.shiftright("_mid", _SHIFT))
+    spark = df.sparkSession
+    table = work_dir(spark, "numbering")
+    df.orderBy(*sort_cols).withColumn("_mid", F.monotonically_increasing_id()).write.parquet(table)
+    sorted_df = spark.read.parquet(table).withColumn("_part", F.shiftright("_mid", _SHIFT))
 
     # Rows per (partition, key) and the first id in it: one row per fragment.
     frag_keys = [f"_key{i}" for i in range(len(keys))]
