@@ -22,6 +22,8 @@ Plan of the streaming query:
 from __future__ import annotations
 
 import dataclasses
+import datetime as _dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -212,6 +214,71 @@ def run_monitor(
     return run
 
 
+def start_monitor(
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    cfg: MonitorSettings = MonitorSettings(),
+    *,
+    checkpoint_dir: str | None = None,
+    trigger: str = settings.TRIGGER,
+):
+    """Start the monitor on a processing-time trigger and return ``(query, run)``.
+
+    The query runs until stopped; reports and alerts appear under the run's
+    folders batch by batch.
+    """
+    run = MonitorRun(
+        report_dir=f"{out_dir}/report",
+        alerts_dir=f"{out_dir}/alerts",
+        checkpoint_dir=checkpoint_dir or f"{out_dir}/checkpoint",
+    )
+    writer = (
+        finalised_windows(read_landed(spark, source_dir, cfg), cfg)
+        .writeStream.outputMode("append")
+        .foreachBatch(batch_writer(run, cfg))
+        .option("checkpointLocation", run.checkpoint_dir)
+        .trigger(processingTime=trigger)
+    )
+    return start_with_partitions(spark, writer, cfg.state_partitions), run
+
+
+def wait_for_watermark(query, watermark_us: int, timeout_s: float = 600.0) -> None:
+    """Block until ``query`` has run a batch whose watermark is at least ``watermark_us``.
+
+    Windows ending at or before a batch's watermark are emitted by that
+    batch, so once it has run every such window has been reported.
+    """
+    epoch = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
+    wanted = (epoch + _dt.timedelta(microseconds=watermark_us)).strftime("%Y-%m-%dT%H:%M:%S")
+    deadline = time.monotonic() + timeout_s
+    while time.monotonic() < deadline:
+        if query.exception() is not None:
+            raise query.exception()
+        seen = ((query.lastProgress or {}).get("eventTime") or {}).get("watermark")
+        if seen and seen[:19] >= wanted:
+            return
+        time.sleep(0.5)
+    raise TimeoutError(f"watermark {wanted} not reached in {timeout_s:.0f} s")
+
+
+def drain(query, source_dir: str, markers: DataFrame, cfg: MonitorSettings = MonitorSettings()) -> None:
+    """End a finite stream: land the end markers and wait until every real window is out.
+
+    ``markers`` holds one benign reading per key after the last real one
+    (``bedside.operators.series.end_markers``); the monitor's watermark then
+    passes every real window, and the markers' own windows stay open.
+    """
+    from bedside.sources.files import land_delivery
+
+    marker_us = markers.agg(F.unix_micros(F.max(cfg.time))).first()[0]
+    query.processAllAvailable()
+    land_delivery(markers, source_dir, f"end-markers-{marker_us}")
+    query.processAllAvailable()
+    if marker_us is not None:
+        wait_for_watermark(query, marker_us - duration_micros(cfg.delay))
+
+
 def read_report(spark: SparkSession, run: MonitorRun, cfg: MonitorSettings = MonitorSettings()) -> DataFrame:
     """All windows the run reported, with their ``batch_id``."""
     schema = f"{cfg.key} {_key_type(cfg)}, window_start TIMESTAMP, window_end TIMESTAMP, {cfg.avg_col} DOUBLE, n BIGINT"
