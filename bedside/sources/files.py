@@ -38,13 +38,27 @@ def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_tick_files(series: DataFrame, path: str, *, key: str = settings.KEY, mode: str = "append") -> None:
-    """One NDJSON file per tick, named by the tick, rows ascending by key."""
+def write_tick_files(
+    series: DataFrame, path: str, *, key: str = settings.KEY, mode: str = "append", ticks_per_file: int = 1
+) -> None:
+    """One NDJSON file per tick, named by the tick, rows ascending by key.
+
+    With ``ticks_per_file`` > 1 each file holds that many consecutive ticks
+    (folder ``tick=<first tick of the file>``), rows ascending by tick, then
+    key.  A replay of billions of readings would otherwise write one small
+    file per 30 readings; a replay has no late rows, so the monitor's windows
+    and alerts are the same either way.
+    """
+    rows = series.select(key, settings.VALUE, "event_time", "tick")
+    if ticks_per_file > 1:
+        group = F.col("tick") - F.pmod(F.col("tick"), F.lit(int(ticks_per_file)))
+        rows = rows.withColumn("_file", group)
+        out = rows.repartition("_file").sortWithinPartitions("_file", "tick", key).drop("tick")
+        out = out.withColumnRenamed("_file", "tick")
+    else:
+        out = rows.repartition("tick").sortWithinPartitions("tick", key)
     (
-        series.select(key, settings.VALUE, "event_time", "tick")
-        .repartition("tick")
-        .sortWithinPartitions("tick", key)
-        .write.mode(mode)
+        out.write.mode(mode)
         .partitionBy("tick")
         .option("timestampFormat", TICK_TIME_FORMAT)
         .json(path)

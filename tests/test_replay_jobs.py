@@ -132,3 +132,22 @@ def test_tick_files_layout(spark):
         assert all(r["event_time"].endswith("+00:00") for r in rows)
     marker_rows = open(glob.glob(os.path.join(ticks[-1], "*.json"))[0], encoding="utf-8").read().splitlines()
     assert all(json.loads(line)["heart_rate"] == 70.0 for line in marker_rows)
+
+
+def test_grouped_tick_files_give_the_same_alerts(spark):
+    from bedside.operators.series import series_markers, tick_series
+    from bedside.session import work_dir
+    from bedside.sources import files
+    from bedside.streaming.monitor import MonitorSettings, read_alerts, run_monitor
+
+    prepared = rj.intake_prepared(spark, data_dir("sf0.001"))
+    series = tick_series(prepared, max_ticks=None)
+    results = []
+    for per_file in (1, 8):
+        folder = work_dir(spark, "ticks")
+        files.write_tick_files(series, folder, ticks_per_file=per_file)
+        files.write_tick_files(series_markers(series), folder)
+        cfg = MonitorSettings(state_partitions=4)
+        run = run_monitor(spark, folder, work_dir(spark, "monitor"), cfg)
+        results.append({tuple(r) for r in read_alerts(spark, run, cfg).collect()})
+    assert results[0] == results[1]
