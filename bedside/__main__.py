@@ -23,6 +23,7 @@ JOB_MODULES = (vitals, events, history, quality, lines, stream_audit, replay_job
 
 
 def jobs() -> dict:
+    """Every job function ``(spark, data_dir)`` of the plans, by name."""
     found = {}
     for module in JOB_MODULES:
         for name in dir(module):
@@ -36,6 +37,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run it."""
     parser = argparse.ArgumentParser(prog="bedside")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("jobs", help="list the jobs")

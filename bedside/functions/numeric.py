@@ -13,6 +13,7 @@ EXACT_SUM_TYPE = DecimalType(38, 18)
 
 
 def col_of(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -53,6 +53,7 @@ def micros_interval(micros: int) -> str:
 
 
 def epoch_micros(ts: _dt.datetime) -> int:
+    """Microseconds since the epoch; a naive time is taken as UTC."""
     if ts.tzinfo is None:
         ts = ts.replace(tzinfo=_dt.timezone.utc)
     delta = ts - _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
@@ -73,6 +74,7 @@ def window_start(ts: str | Column, window_micros: int) -> Column:
 
 
 def window_end(ts: str | Column, window_micros: int) -> Column:
+    """End of the epoch-aligned tumbling window holding ``ts``."""
     return shift(window_start(ts, window_micros), window_micros)
 
 

@@ -48,6 +48,7 @@ def events_prepared_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_prepared(spark: SparkSession, prepared: DataFrame, name: str = "prepared-readings") -> str:
+    """Write prepared readings as a headed CSV data set in a new folder; return the folder."""
     path = work_dir(spark, name)
     files.write_readings_csv(prepared, path)
     return path
@@ -118,6 +119,7 @@ def dense_stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_dir(run: MonitorRun) -> str:
+    """Folder of a run's summary, beside its report and alerts."""
     return f"{run.report_dir.rsplit('/', 1)[0]}/summary"
 
 

@@ -50,6 +50,7 @@ def ticks_sql(prepared: str, max_ticks: int | None, markers: bool = True) -> str
 
 
 def dense_windows_sql(prepared: str, max_ticks: int | None) -> str:
+    """Windows of the replayed ticks, markers excluded."""
     return f"""
     SELECT patient_id, make_timestamp(ws) AS window_start, make_timestamp(ws + 120000000) AS window_end,
            {exact_mean_sql("heart_rate")} AS avg_hr, count(*) AS n
@@ -60,6 +61,7 @@ def dense_windows_sql(prepared: str, max_ticks: int | None) -> str:
 
 
 def dense_alerts_sql(prepared: str, max_ticks: int | None, threshold: float) -> str:
+    """Alerts over the windows of the replayed ticks."""
     return f"""
     SELECT patient_id, prev AS prev_window_start, window_start AS curr_window_start,
            {round_even_sql("avg_hr", 2)} AS avg_hr

@@ -24,6 +24,7 @@ ALERT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 
 def write_readings_csv(prepared: DataFrame, path: str) -> None:
+    """Prepared readings as one headed CSV data set, replacing what ``path`` held."""
     prepared.select("seq", "patient_id", "heart_rate").write.mode("overwrite").option("header", True).csv(path)
 
 
@@ -76,6 +77,7 @@ def read_tick_files(spark: SparkSession, path: str) -> DataFrame:
 def write_alerts_csv(
     alerts: DataFrame, path: str, *, mode: str = "append", key: str = settings.KEY, avg_col: str = settings.AVG
 ) -> None:
+    """Alerts as headed CSV, times as UTC text without an offset."""
     (
         alerts.select(key, "prev_window_start", "curr_window_start", avg_col)
         .write.mode(mode)
@@ -86,6 +88,7 @@ def write_alerts_csv(
 
 
 def alert_csv_schema(key: str = settings.KEY, key_type: str = "int", avg_col: str = settings.AVG) -> str:
+    """Declared schema of an alert log."""
     return f"{key} {key_type}, prev_window_start TIMESTAMP, curr_window_start TIMESTAMP, {avg_col} DOUBLE"
 
 

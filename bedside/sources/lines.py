@@ -39,6 +39,7 @@ BLANK = r"(?U)^\s*$"
 
 
 def base_name(path: str | Column) -> Column:
+    """The file name after the last '/'."""
     p = F.col(path) if isinstance(path, str) else path
     return F.regexp_extract(p, r"([^/]*)$", 1)
 
@@ -77,6 +78,7 @@ def decode_lines(lines: DataFrame, *, line: str = "line", keep: tuple[str, ...]
 
 
 def is_json_object(line: str | Column) -> Column:
+    """True when the line is one JSON object (the literal NaN allowed as a value)."""
     raw = F.col(line) if isinstance(line, str) else line
     return F.from_json(raw, "map<string,string>").isNotNull()
 

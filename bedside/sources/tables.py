@@ -13,10 +13,12 @@ from bedside.session import use_utc
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of the ``name`` data set in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """The ``name`` table, reading only ``columns`` when given; the session is set to UTC."""
     use_utc(spark)
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
