@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedside import settings
+from bedside.functions.numeric import exact_mean
 from bedside.operators.sequence import dense_index
 
 
@@ -46,11 +47,14 @@ def prepare_readings(
 
 
 def readings_profile(prepared: DataFrame, *, threshold: float = settings.THRESHOLD) -> DataFrame:
-    """One row: readings, distinct beds, mean rate and % of readings above the threshold."""
+    """One row: readings, distinct beds, mean rate and % of readings above the threshold.
+
+    The mean is summed exactly, so it does not depend on partitioning.
+    """
     hr = F.col("heart_rate")
     return prepared.agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.count_distinct("patient_id").alias("n_patients"),
-        F.avg(hr).alias("mean_hr"),
+        exact_mean(hr).alias("mean_hr"),
         (F.lit(100.0) * F.avg((hr > F.lit(threshold)).cast("double"))).alias("pct_above"),
     )
