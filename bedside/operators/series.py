@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from bedside import settings
 from bedside.functions.timecols import epoch_micros, shift
 from bedside.operators.sequence import dense_index
+from bedside.session import materialize
 
 
 def tick_series(
@@ -78,9 +79,14 @@ def end_markers(
     gap_seconds: int = settings.MARKER_GAP_SECONDS,
     marker_value: float = settings.MARKER_VALUE,
 ) -> DataFrame:
-    """One marker per distinct key (null once) at the latest event time plus ``gap``."""
-    latest = readings.select(F.max(time)).scalar()
-    return readings.select(key).distinct().select(
+    """One marker per distinct key (null once) at the latest event time plus ``gap``.
+
+    The keys and the latest time come from one per-key aggregate, written
+    once, so the readings are scanned a single time for both.
+    """
+    per_key = materialize(readings.groupBy(key).agg(F.max(time).alias("_latest")), "marker-keys")
+    latest = per_key.select(F.max("_latest")).scalar()
+    return per_key.select(
         F.col(key),
         F.lit(float(marker_value)).alias(value),
         shift(latest, int(gap_seconds) * 1_000_000).alias(time),

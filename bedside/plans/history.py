@@ -8,6 +8,7 @@ from pyspark.sql.utils import AnalysisException
 
 from bedside.operators import history as hi
 from bedside.operators.alerts import first_alerts
+from bedside.session import materialize
 from bedside.sources.tables import read_table
 
 ALERT_LOG_SCHEMA = (
@@ -30,8 +31,12 @@ def report_sustained_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run: batches, windows, breaches, alerts, first and last window."""
-    current = _current(spark, data_dir)
+    """Per run: batches, windows, breaches, alerts, first and last window.
+
+    The current reports feed two aggregations, so they are resolved once and
+    written before both read them.
+    """
+    current = materialize(_current(spark, data_dir), "current-reports")
     return hi.run_summary(current, hi.report_alerts(current))
 
 
