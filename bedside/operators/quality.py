@@ -1,10 +1,12 @@
-"""Data-quality profiles of landed readings."""
+"""Data-quality profiles of landed readings and intake rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bedside.functions.numeric import exact_mean
+
 
 def repeated_readings(readings: DataFrame) -> DataFrame:
     """Readings landed more than once: copies and distinct files per reading.
@@ -85,3 +87,24 @@ def monitor_dropouts(
         F.timestamp_micros("_tick").alias("gap_end"),
         missing.alias("missing_ticks"),
     )
+
+
+def intake_workbook_profile(records: DataFrame, *, threshold: float = 100.0) -> DataFrame:
+    """Per intake workbook: rows, missing rates, repeated patients, mean rate and share above ``threshold``.
+
+    A workbook holds at most a few thousand rows, so one aggregation per
+    ``source_file`` (partially combined before the shuffle) is enough.
+    Repeated patients are rows beyond the first for a patient number in the
+    same workbook.
+    """
+    rate = F.col("heart_rate_bpm")
+    present = rate.isNotNull() & ~F.isnan(rate)
+    return records.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(~present).alias("n_missing_rate"),
+        (F.count(F.lit(1)) - F.count_distinct("patient_number")).alias("n_repeated"),
+        exact_mean(F.when(present, rate)).alias("mean_rate"),
+        F.try_divide(
+            F.lit(100.0) * F.count_if(present & (rate > F.lit(threshold))), F.count_if(present)
+        ).alias("pct_above"),
+    )

@@ -1,6 +1,6 @@
 """Expected-result SQL (DuckDB dialect) for report-history, alert-log and quality jobs."""
 
-from bedside.plans.vitals_sql import round_even_sql
+from bedside.plans.vitals_sql import exact_mean_sql, round_even_sql
 
 CURRENT_WINDOW_REPORTS = """
 SELECT DISTINCT r.* FROM window_reports r
@@ -77,3 +77,13 @@ SELECT patient_id, make_timestamp(prev + 30000000) AS gap_start, make_timestamp(
        (tick - prev) // 30000000 - 1 AS missing_ticks
 FROM g WHERE prev IS NOT NULL AND (tick - prev) // 30000000 - 1 >= 2
 """
+
+INTAKE_WORKBOOK_PROFILE = f"""
+SELECT source_file, count(*) AS n_rows,
+       count_if(heart_rate_bpm IS NULL OR isnan(heart_rate_bpm)) AS n_missing_rate,
+       count(*) - count(DISTINCT patient_number) AS n_repeated,
+       {exact_mean_sql("r")} AS mean_rate,
+       100.0 * count_if(r > 100) / count(r) AS pct_above
+FROM (SELECT *, CASE WHEN isnan(heart_rate_bpm) THEN NULL ELSE heart_rate_bpm END AS r FROM intake_records)
+GROUP BY source_file
+"""

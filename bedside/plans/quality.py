@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bedside.operators import quality as q
-from bedside.sources.tables import vital_readings
+from bedside.sources.tables import read_table, vital_readings
 
 
 def repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +29,9 @@ def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient, the gaps of at least two missing 30-second readings."""
     return q.monitor_dropouts(vital_readings(spark, data_dir, ["patient_id", "event_time"]))
+
+
+def intake_workbook_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per intake workbook: rows, missing rates, repeated patients, mean rate, share above 100."""
+    records = read_table(spark, data_dir, "intake_records", ["source_file", "patient_number", "heart_rate_bpm"])
+    return q.intake_workbook_profile(records)

@@ -18,6 +18,7 @@ CASES = [
     (quality.repeated_readings, history_sql.REPEATED_READINGS),
     (quality.file_ingest_summary, history_sql.FILE_INGEST_SUMMARY),
     (quality.monitor_dropouts, history_sql.MONITOR_DROPOUTS),
+    (quality.intake_workbook_profile, history_sql.INTAKE_WORKBOOK_PROFILE),
 ]
 
 
