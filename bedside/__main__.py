@@ -2,6 +2,7 @@
 
     python -m bedside jobs
     python -m bedside run sustained_alerts --data /data/monitor --out /data/out/alerts
+    python -m bedside explain sustained_alerts --data /data/monitor
     python -m bedside monitor --source /landing/inbox --out /data/monitor-run [--live]
 
 ``run`` writes the job's result as parquet.  ``monitor`` processes what has
@@ -45,6 +46,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder holding the <table>.parquet data sets")
     run.add_argument("--out", required=True)
+    exp = sub.add_parser("explain", help="print a job's formatted physical plan")
+    exp.add_argument("job")
+    exp.add_argument("--data", required=True, help="folder holding the <table>.parquet data sets")
     mon = sub.add_parser("monitor", help="run the live monitor over a watched folder")
     mon.add_argument("--source", required=True)
     mon.add_argument("--out", required=True)
@@ -58,10 +62,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     spark = use_utc(SparkSession.builder.appName(f"bedside-{args.command}").getOrCreate())
-    if args.command == "run":
+    if args.command in ("run", "explain"):
         if args.job not in known:
             parser.error(f"unknown job {args.job!r}; see 'python -m bedside jobs'")
-        known[args.job](spark, args.data).write.mode("overwrite").parquet(args.out)
+        result = known[args.job](spark, args.data)
+        if args.command == "explain":
+            result.explain("formatted")
+        else:
+            result.write.mode("overwrite").parquet(args.out)
         return 0
     if args.live:
         from bedside.streaming.console import start_console_monitor
