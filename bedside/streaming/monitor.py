@@ -137,13 +137,15 @@ def batch_writer(run: MonitorRun, cfg: MonitorSettings):
                 F.col("window_start").alias("curr_window_start"),
                 round_half_even(cfg.avg_col, 2).alias(cfg.avg_col),
             )
-            (
-                alerts.coalesce(1)
-                .write.mode("overwrite")
-                .option("header", True)
-                .option("timestampFormat", ALERT_TIME_FORMAT)
-                .csv(f"{run.alerts_dir}/batch_id={batch_id}")
-            )
+            # Most batches raise no alert; they leave no alert file behind.
+            if not alerts.isEmpty():
+                (
+                    alerts.coalesce(1)
+                    .write.mode("overwrite")
+                    .option("header", True)
+                    .option("timestampFormat", ALERT_TIME_FORMAT)
+                    .csv(f"{run.alerts_dir}/batch_id={batch_id}")
+                )
         finally:
             batch.unpersist()
 
