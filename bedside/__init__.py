@@ -17,6 +17,9 @@ Sub-packages:
 * ``plans``      whole jobs built from the operators, one function per job,
   each taking ``(spark, data_dir)``.
 * ``streaming``  the Structured Streaming monitor and its arrival replay.
+
+``python -m bedside`` lists, runs and explains the jobs and starts the
+monitor from the command line.
 """
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]

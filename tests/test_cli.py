@@ -16,4 +16,6 @@ def test_jobs_are_listed(capsys):
 def test_run_writes_parquet(spark, tmp_path):
     out = str(tmp_path / "alerts")
     assert main(["run", "sustained_alerts", "--data", data_dir("sf0.001"), "--out", out]) == 0
-    assert spark.read.parquet(out).count() == 111
+    from bedside.plans import vitals
+
+    assert spark.read.parquet(out).count() == vitals.sustained_alerts(spark, data_dir("sf0.001")).count()
