@@ -21,13 +21,19 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names a folder every executor can reach.  Only
-    where it is unset (a laptop, a test) does this create a private folder
-    and register it as the checkpoint directory.
+    On a cluster this setting names a folder every executor can reach, and
+    it must be set there.  Only in local mode, where it is unset (a laptop,
+    a test), does this create a private folder and register it as the
+    checkpoint directory.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder every executor can reach; "
+                "jobs write intermediate tables, files and stream checkpoints there"
+            )
         root = tempfile.mkdtemp(prefix="bedside-")
         spark.conf.set("spark.checkpoint.dir", root)
         sc.setCheckpointDir(root)
