@@ -26,13 +26,16 @@ def exact_mean(value: str | Column) -> Column:
     mean therefore does not depend on the order in which partial sums meet,
     and readings averaging exactly 100 give exactly 100.  The decimal path
     runs only for the rows that need it, so the aggregate costs about what a
-    floating-point mean does.  Infinities fall back to the floating-point
-    mean (inf or NaN).
+    floating-point mean does.  Groups holding infinities or values too small
+    for 18 decimals fall back to the floating-point mean.
     """
     v = col_of(value)
     in_cents = v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(1e15)) & (v == F.rint(v * F.lit(100.0)) / F.lit(100.0))
     cents = F.when(in_cents, F.rint(v * F.lit(100.0)).cast("long"))
-    rest = F.when(~in_cents, v.try_cast(EXACT_SUM_TYPE))
+    as_decimal = v.try_cast(EXACT_SUM_TYPE)
+    # A value with more than 18 decimals (below 0.01 in size) does not fit;
+    # a group holding one takes the floating-point mean instead.
+    rest = F.when(~in_cents & (as_decimal.cast("double") == v), as_decimal)
     n_val = F.count(v)
     n_exact = F.count(cents) + F.count(rest)
     total = F.coalesce(F.sum(cents), F.lit(0)).cast(EXACT_SUM_TYPE) / F.lit(100) + F.coalesce(

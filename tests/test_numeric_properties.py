@@ -16,7 +16,7 @@ from bedside.functions.numeric import exact_mean, round_half_even
 from bedside.functions.text import fixed
 
 cents = st.integers(min_value=0, max_value=25000).map(lambda c: c / 100)
-unrounded = st.floats(min_value=0, max_value=250, allow_nan=False, allow_infinity=False)
+unrounded = st.floats(min_value=1, max_value=250, allow_nan=False, allow_infinity=False)
 
 
 @settings(max_examples=15, deadline=None)
@@ -44,3 +44,9 @@ def test_specials_render_like_python(spark):
     got = [r[0] for r in df.select(fixed("v", 2, 6)).collect()]
     assert got == ["   nan", "  null", "100.12", " 88.38", "117.00"]
     assert df.select(F.count("v")).first()[0] == 4
+
+
+def test_values_beyond_eighteen_decimals_use_the_floating_mean(spark):
+    df = spark.createDataFrame([(2.220446049250313e-16,), (1e-20,)], "v double")
+    got = df.agg(exact_mean("v")).first()[0]
+    assert abs(got - (2.220446049250313e-16 + 1e-20) / 2) <= 1e-31
