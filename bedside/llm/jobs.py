@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedside.llm import language, mixing, packing, pii, placement
+from bedside.llm import language, mixing, near_text, near_vectors, packing, pii, placement, top_products
 from bedside.sources.tables import read_table
 
 
@@ -59,3 +59,22 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "source"])
     mixed = mixing.mix_sources(docs)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_text.near_duplicates(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every embedding, within its label."""
+    return near_vectors.near_duplicate_vectors(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"]))
+
+
+def vector_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding, by inner product of components in steps of 1/256."""
+    rows = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    rows = rows.where(finite).select(F.col("vec_id").cast("long").alias("id"), whole.alias("vector"))
+    return top_products.top_products(rows, rows.where("id % 50 = 0"))

@@ -151,3 +151,12 @@ def mix_sources(
         "target",
         (F.col("whole") + F.coalesce("extra", own)).cast("long").alias("copies"),
     )
+
+
+def take_copies(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", **settings) -> DataFrame:
+    """The rows of ``docs`` as often as ``mix_sources`` gives them copies, with the same columns."""
+    copies = mix_sources(docs, key=key, source=source, text=text, **settings).where("copies > 0")
+    copies = copies.select(F.col(key).alias("_mix_key"), F.col(source).alias("_mix_source"), F.col("copies").alias("_mix_copies"))
+    same = F.col(key).eqNullSafe(F.col("_mix_key")) & F.col(source).eqNullSafe(F.col("_mix_source"))
+    repeated = docs.join(materialize(copies, "mix-copies"), same).withColumn("_mix_nth", F.explode(F.sequence(F.lit(1), "_mix_copies")))
+    return repeated.select(*docs.columns)
