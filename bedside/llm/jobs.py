@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedside.llm import language, mixing, near_text, near_vectors, packing, pii, placement, top_products
+from bedside.llm import language, mixing, near_text, near_vectors, packing, pii, placement, repeated_text, top_products
 from bedside.sources.tables import read_table
 
 
@@ -78,3 +78,9 @@ def vector_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
     rows = rows.where(finite).select(F.col("vec_id").cast("long").alias("id"), whole.alias("vector"))
     return top_products.top_products(rows, rows.where("id % 50 = 0"))
+
+
+def document_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier ones, and a digest of the rest."""
+    cleaned = repeated_text.remove_repeated_text(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
