@@ -8,10 +8,10 @@ coordinates of a band share a bucket.  With 32 bands of 4, a pair of
 similarity 0.75 shares none with a probability of 5 in a million.
 
 Buckets are not expanded into pairs.  Texts with equal shingle sets count as one.
-Every member is first held against its bucket's smallest id, which settles
-groups of near copies; only members that stay in different components are then
-held against each other, in tiles of bounded size, where most fall to a
-comparison of signatures.
+All buckets with the same central member, the one that shares most buckets with
+others, form a family, whose texts meet in tiles of bounded size.  A tile counts
+common shingles of whole sets, skips texts that it has already connected, and
+returns only the links that connect them.
 """
 
 from __future__ import annotations
@@ -24,35 +24,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedside.llm.components import connected_components
+from bedside.llm.substrings import SubstringHasher
 from bedside.session import materialize
 
 BANDS, ROWS = 32, 4
 WORDS = 5
 PERCENT = 75
-_TILE = 2048
+_TILE = 1024
 _SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint32)[:, None]
-#: Coordinates two signatures must share: a pair at the threshold has 96 +- 5 in common.
-_AGREE = 64
 
 
 class Shingler:
     """Hashes of a text's word shingles, in time linear in its bytes.
 
-    Words are joined by single spaces; the hash of any stretch of the result
-    follows from running sums of bytes times powers of an odd number.
+    Words are joined by single spaces, and a shingle is a stretch of the result.
     """
 
-    _BASE = 0x9E3779B97F4A7C15
-
     def __init__(self) -> None:
-        self._power = self._inverse = np.ones(1, np.uint64)
-
-    def _grow(self, n: int) -> None:
-        size = 1 << n.bit_length()
-        for name, base in (("_power", self._BASE), ("_inverse", pow(self._BASE, -1, 1 << 64))):
-            table = np.full(size, base, np.uint64)
-            table[0] = 1
-            setattr(self, name, np.cumprod(table))
+        self._hasher = SubstringHasher()
 
     def shingles(self, text: bytes | None) -> np.ndarray:
         """Sorted distinct hashes; a text of fewer words than a shingle is one, without words it has none."""
@@ -60,21 +49,13 @@ class Shingler:
         if not words:
             return np.empty(0, np.uint64)
         data = np.frombuffer(b" ".join(words) + b" ", np.uint8)
-        if len(data) > len(self._power):
-            self._grow(len(data))
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data + np.uint64(1)) * self._power[: len(data)], out=sums[1:])
         ends = np.flatnonzero(data == 32) + 1
         starts = np.r_[0, ends[:-1]]
         if len(words) > WORDS:
             starts, ends = starts[: 1 - WORDS], ends[WORDS - 1 :]
-        elif len(words) <= WORDS:
+        else:
             starts, ends = starts[:1], ends[-1:]
-        hashed = (sums[ends] - sums[starts]) * self._inverse[starts]
-        hashed ^= hashed >> np.uint64(32)
-        hashed *= np.uint64(0xD6E8FEB86659FD93)
-        hashed ^= hashed >> np.uint64(32)
-        return np.unique(hashed)
+        return np.unique(self._hasher.hash(data, starts, ends))
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -101,88 +82,66 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column(1):
             found = shingler.shingles(text.as_py())
             if not len(found):
-                rows.append((0, 0, 0, None, None))
+                rows.append((0, 0, 0, None))
                 continue
             least = signature(found)
             bands = (least.reshape(BANDS, ROWS).astype(np.uint64) * weights).sum(axis=1) + place
             bands ^= bands >> np.uint64(29)
             bands *= np.uint64(0xD6E8FEB86659FD93)
             marks = found.sum(), np.bitwise_xor.reduce(found * np.uint64(0xC2B2AE3D27D4EB4F))
-            rows.append((len(found), *(int(m.astype(np.int64)) for m in marks), bands.astype(np.int64), (least >> np.uint32(24)).astype(np.uint8).tobytes()))
-        columns = list(zip(*rows)) or [[]] * 5
-        types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(list(c), t) for c, t in zip(columns, types))], ["id", "n", "sum", "xor", "bands", "sketch"])
-
+            rows.append((len(found), *(int(m.astype(np.int64)) for m in marks), bands.astype(np.int64)))
+        columns = list(zip(*rows)) or [[]] * 4
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(list(c), t) for c, t in zip(columns, types))], ["id", "n", "sum", "xor", "bands"])
 
-def _agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep pairs (a, b) whose signatures and set sizes allow the similarity."""
-    for batch in batches:
-        of = lambda name: batch.column(batch.schema.get_field_index(name))
-        left, right = (np.frombuffer(b"".join(of(c).to_pylist()), np.uint8).reshape(-1, len(_SHIFTS)) for c in ("sketch_a", "sketch_b"))
-        keep = (left == right).sum(axis=1) >= _AGREE
-        yield pa.RecordBatch.from_arrays([of("a").filter(pa.array(keep)), of("b").filter(pa.array(keep))], ["a", "b"])
-
-
-def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of one tile in different components that may be similar; rows come sorted by tile."""
-
-    def pairs(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
-        sketch, ids, comp, n, side = rows["sketch"], rows["id"], rows["comp"], rows["n"], rows["side"]
-        a, b = [], []
-        for i in range(len(ids)):
-            other = (comp != comp[i]) & (100 * np.minimum(n, n[i]) >= PERCENT * np.maximum(n, n[i]))
-            # Two blocks meet in a tile of their own; a block meets itself in the tile where all rows have side 0.
-            other &= (side > side[i]) if side.any() else (ids > ids[i])
-            at = np.flatnonzero(other)
-            at = at[(sketch[at] == sketch[i]).sum(axis=1) >= _AGREE]
-            a.append(np.full(len(at), ids[i]))
-            b.append(ids[at])
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in (a, b)], ["a", "b"])
-
-    held: list[pa.RecordBatch] = []
-    key = None
 
-    def flush() -> Iterator[pa.RecordBatch]:
-        if held:
-            table = pa.Table.from_batches(held)
-            rows = {c: table[c].to_numpy() for c in ("id", "comp", "n", "side")}
-            yield pairs(rows | {"sketch": np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, len(_SHIFTS))})
-            held.clear()
+def connecting_links(sets: list[np.ndarray], side: np.ndarray) -> list[tuple[int, int]]:
+    """Links between similar sets that connect all those that similarity connects.
 
-    for batch in batches:
-        tile = np.stack([batch.column(batch.schema.get_field_index(c)).to_numpy() for c in ("band", "tile")])
-        cuts = [0, *(np.flatnonzero((tile[:, 1:] != tile[:, :-1]).any(axis=0)) + 1), batch.num_rows]
-        for start, end in zip(cuts, cuts[1:]):
-            if end > start:
-                now = tuple(tile[:, start])
-                if now != key:
-                    yield from flush()
-                    key = now
-                held.append(batch.slice(start, end - start))
-    yield from flush()
-
-
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs (a, b) whose whole shingle sets reach the similarity."""
-    shingler, last, left = Shingler(), None, np.empty(0, np.uint64)
-    for batch in batches:
-        a, b, text_a, text_b = (batch.column(batch.schema.get_field_index(c)) for c in ("a", "b", "text_a", "text_b"))
-        keep = []
-        for i in range(batch.num_rows):
-            if a[i] != last:
-                last, left = a[i], shingler.shingles(text_a[i].as_py())
-            right = shingler.shingles(text_b[i].as_py())
-            at = np.searchsorted(left, right)
-            common = int((left[np.minimum(at, len(left) - 1)] == right).sum())
-            keep.append(100 * common >= PERCENT * (len(left) + len(right) - common))
-        keep = pa.array(keep, pa.bool_())
-        yield pa.RecordBatch.from_arrays([a.filter(keep), b.filter(keep)], ["a", "b"])
+    With two sides, only sets of different sides are compared.
+    """
+    size = np.array([len(x) for x in sets])
+    starts = np.r_[0, size.cumsum()]
+    names, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    here, root, links = np.zeros(len(names), np.int64), np.arange(len(sets)), []
+    two = side.any()
+    for i in range(len(sets)):
+        other = (root != root[i]) & (100 * np.minimum(size, size[i]) >= PERCENT * np.maximum(size, size[i]))
+        other &= (side > side[i]) if two else (np.arange(len(sets)) > i)
+        at = np.flatnonzero(other)
+        if len(at):
+            here[flat[starts[i] : starts[i + 1]]] = 1
+            rows = np.concatenate([flat[starts[j] : starts[j + 1]] for j in at])
+            common = np.add.reduceat(here[rows], np.r_[0, size[at].cumsum()[:-1]])
+            here[flat[starts[i] : starts[i + 1]]] = 0
+            for j in at[100 * common >= PERCENT * (size[i] + size[at] - common)]:
+                if root[j] != root[i]:
+                    links.append((i, int(j)))
+                    root[root == root[j]] = root[i]
+    return links
+
+
+def _link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) of every tile; the rows of a tile come one after another."""
+    shingler = Shingler()
+    held: list[tuple] = []
 
+    def flush() -> pa.RecordBatch:
+        ids, side, sets = zip(*held)
+        links = connecting_links(list(sets), np.array(side)) if len(held) > 1 else []
+        held.clear()
+        return pa.RecordBatch.from_arrays([pa.array([ids[pair[k]] for pair in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(right, "b").join(left, "a").mapInArrow(_confirm, "a long, b long")
+    key = None
+    for batch in batches:
+        for family, tile, side, id_, text in zip(*(batch.column(batch.schema.get_field_index(c)) for c in ("family", "tile", "side", "id", "text"))):
+            now = family.as_py(), tile.as_py()
+            if now != key and held:
+                yield flush()
+            key = now
+            held.append((id_.as_py(), side.as_py(), shingler.shingles(text.as_py())))
+    if held:
+        yield flush()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -196,40 +155,29 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     kept.  Rows that share a key are one node.  Other columns are not read.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-    signed = materialize(rows.mapInArrow(_sign, "id long, n long, sum long, xor long, bands array<long>, sketch binary"), "signatures")
+    signed = materialize(rows.mapInArrow(_sign, "id long, n long, sum long, xor long, bands array<long>"), "signatures")
     mark = ["n", "sum", "xor"]
     alike = signed.where("id is not null and n > 0").groupBy(*mark).agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies"))
     alike = materialize(alike, "equal-sets")
     reps = signed.join(alike.select(F.col("rep").alias("id")).distinct(), "id", "left_semi").where("n > 0").dropDuplicates(["id", *mark])
-    banded = reps.select("id", "n", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("id").alias("pivot"), F.max("id").alias("most")).where("pivot < most").select("band", "pivot")
+    banded = reps.select("id", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = materialize(banded.join(shared, "band"), "buckets")
-    sketches = materialize(reps.select("id", "n", "sketch").join(members.select("id").distinct(), "id", "left_semi"), "sketches")
-
-    of = lambda side: sketches.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}"), F.col("n").alias(f"n_{side}"))
-    pairs = members.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    fits = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
-    pairs = materialize(pairs.join(of("b"), "b").join(of("a"), "a").where(fits).mapInArrow(_agree, "a long, b long"), "pairs")
-    texts = materialize(rows.join(sketches.select("id"), "id", "left_semi"), "candidate-texts")
-    links = materialize(_confirmed(pairs, texts), "links")
-    found = materialize(connected_components(links), "components")
-
-    # Buckets whose members are still in several components: all pairs between components, tile by tile.
-    placed = members.join(found.withColumnRenamed("node", "id"), "id", "left").select("band", "id", F.coalesce("component_id", "id").alias("comp"))
-    split = placed.groupBy("band").agg(F.min("comp").alias("x"), F.max("comp").alias("y"), F.ceil(F.count(F.lit(1)) / _TILE).cast("int").alias("blocks")).where("x < y")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    open_rows = (
-        placed.join(split.select("band", "blocks"), "band")
-        .withColumn("own", own)
+    degree = members.groupBy("id").agg(F.sum("size").alias("degree"))
+    central = members.join(degree, "id").groupBy("band").agg(F.max_by("id", F.struct("degree", "id")).alias("family"))
+    family = materialize(members.join(central, "band").select("family", "id").distinct(), "families")
+
+    # Block i of a family meets block j in tile (i, j), and itself in tile (i, i).
+    blocks = family.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / _TILE).cast("int").alias("blocks"))
+    tiles = (
+        family.join(blocks, "family")
+        .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("band", "id", "comp", (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("tile"), (F.col("own") > F.col("other")).cast("int").alias("side"))
-        .join(sketches, "id")
+        .select("family", "id", (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("tile"), (F.col("own") > F.col("other")).cast("int").alias("side"))
     )
-    more = open_rows.repartition("band", "tile").sortWithinPartitions("band", "tile").mapInArrow(_tile_pairs, "a long, b long").distinct()
-    more = materialize(more.join(pairs, ["a", "b"], "left_anti"), "pairs")
-    if not more.isEmpty():
-        links = links.union(materialize(_confirmed(more, texts), "links"))
-        found = materialize(connected_components(links), "components")
+    dealt = rows.join(tiles, "id").repartition("family", "tile").sortWithinPartitions("family", "tile")
+    links = materialize(dealt.mapInArrow(_link_tiles, "a long, b long"), "text-links")
+    found = connected_components(links)
 
     classes = alike.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(*mark, F.coalesce("component_id", "rep").alias("component_id"))
     joined = signed.select("id", *mark).join(classes, mark, "left")
