@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,8 @@ WINDOW = 50
 _ANCHOR = 16
 _BUCKET_BYTES = 8 << 20
 _SORTED = 1 << 19  # suffixes put in order at a time, unless one anchor has more
-_RUN = "id long, start int, run int"
+# A run of windows travels as one number, start * 64 + windows; a run has at most 35.
+_RUN = "id long, place long"
 
 
 def runs_of(data: np.ndarray, hasher: SubstringHasher) -> tuple[np.ndarray, ...]:
@@ -69,7 +71,7 @@ def _settle(ids: np.ndarray, anchor: np.ndarray, text: np.ndarray) -> tuple[np.n
 
 
 def _send(buckets: int):
-    """Runs of each batch by bucket of their anchor; repeats within the batch are settled here (bucket -1)."""
+    """Runs of each batch by bucket of their anchor; repeats within the batch are settled here."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SubstringHasher()
@@ -81,34 +83,35 @@ def _send(buckets: int):
                 found.append(runs)
             if not ids or not sum(map(len, ids)):
                 continue
-            columns = [np.concatenate(ids), *(np.concatenate(c) for c in zip(*found))]
-            repeat, _ = _settle(columns[0], columns[3], columns[4])
-            bucket = np.where(repeat, -1, (columns[3] % np.uint64(buckets)).astype(np.int64))
+            start, run, anchor, text = (np.concatenate(c) for c in zip(*found))
+            key = np.concatenate(ids)
+            repeat, _ = _settle(key, anchor, text)
+            # Within a bucket the upper half of an anchor is enough to tell most apart; their bytes decide later.
+            bucket = (anchor % np.uint64(buckets)).astype(np.int64) * 2 + repeat
+            columns = key, start * 64 + run, (anchor >> np.uint64(32)).astype(np.uint32).view(np.int32), text.view(np.int64)
             order = np.argsort(bucket, kind="stable")
             cuts = np.r_[0, np.flatnonzero(np.diff(bucket[order])) + 1, len(order)]
-            lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(c[order].view(np.int64) if c.dtype == np.uint64 else c[order], t)) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()))]
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[order][cuts[:-1]], pa.int32()), *lists], ["bucket", "id", "start", "run", "anchor", "text"])
+            settled = bucket[order][cuts[:-1]] % 2 == 1
+            lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(c[order])) for c in columns]
+            none = pa.scalar(None, lists[2].type), pa.scalar(None, lists[3].type)
+            lists[2:] = [pc.if_else(pa.array(settled), n, c) for n, c in zip(none, lists[2:])]
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[order][cuts[:-1]] // 2), *lists], ["bucket", "id", "place", "anchor", "text"])
 
     return send
 
 
 def _meet(table: pa.Table) -> pa.Table:
     """All runs of one bucket: the repeats (anchor null) and those that the suffix order must settle."""
-    ids, start, run, anchor, text = (table[c].combine_chunks().flatten().to_numpy() for c in ("id", "start", "run", "anchor", "text"))
-    repeat, still_open = _settle(ids, anchor, text)
+    flat = lambda rows, c: rows[c].combine_chunks().flatten().to_numpy()
+    settled = table.filter(pc.is_null(table["anchor"]))
+    rows = table.filter(pc.is_valid(table["anchor"]))
+    ids, place, anchor, text = (flat(rows, c) for c in ("id", "place", "anchor", "text"))
+    repeat, still_open = _settle(ids, anchor, text) if len(ids) else (np.empty(0, bool),) * 2
     keep = repeat | still_open
-    return pa.table({"id": ids[keep], "start": start[keep], "run": run[keep], "anchor": pa.array(anchor[keep], mask=repeat[keep])})
-
-
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of every open run."""
-    for batch in batches:
-        rows = []
-        for key, text, runs in zip(batch.column(0), batch.column(1), batch.column(2)):
-            data = text.as_py()
-            rows += [(r["anchor"], key.as_py(), r["start"], data[r["start"] : r["start"] + r["run"] + WINDOW - 1]) for r in runs.as_py()]
-        columns = list(zip(*rows)) or [[]] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary()))], ["anchor", "id", "start", "bytes"])
+    whole = anchor.astype(np.int64) << 32 | (table["bucket"][0].as_py() & 0xFFFFFFFF)
+    known = flat(settled, "id"), flat(settled, "place")
+    anchors = pa.array(np.r_[whole[keep], np.zeros(len(known[0]), np.int64)], mask=np.r_[repeat[keep], np.ones(len(known[0]), bool)])
+    return pa.table({"id": np.r_[ids[keep], known[0]], "place": np.r_[place[keep], known[1]], "anchor": anchors})
 
 
 def earlier_factors(texts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,7 +147,7 @@ def _order_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     def flush(rows: pa.Table) -> pa.RecordBatch:
         start = rows["start"].to_numpy()
         text, at, ids = earlier_factors(rows["bytes"].to_pylist(), rows["id"].to_numpy())
-        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array((start[text] + at).astype(np.int32)), pa.array(np.ones(len(at), np.int32))], ["id", "start", "run"])
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array((start[text] + at) * 64 + 1)], ["id", "place"])
 
     for batch in batches:
         held.append(batch)
@@ -168,9 +171,9 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = np.frombuffer(text.as_py() or b"", np.uint8)
             edge = np.zeros(len(data) + 1, np.int64)
             if runs.is_valid:
-                start, run = (runs.values.field(c).to_numpy() for c in ("start", "run"))
-                np.add.at(edge, start, 1)
-                np.add.at(edge, start + run + WINDOW - 1, -1)
+                place = runs.values.to_numpy()
+                np.add.at(edge, place // 64, 1)
+                np.add.at(edge, place // 64 + place % 64 + WINDOW - 1, -1)
             gone = edge.cumsum()[:-1] > 0
             rows.append((len(data), int(gone.sum()), int((np.diff(np.r_[0, gone.astype(np.int8)]) == 1).sum()), data[~gone].tobytes()))
         columns = list(zip(*rows)) or [[]] * 4
@@ -188,20 +191,21 @@ def remove_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text
     nothing; rows that share a key must be copies, and don't shorten each
     other.  Other columns are not read.
     """
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
+    every = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
+    rows = every.where("id is not null")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sent = rows.where(f"id is not null and octet_length(text) >= {WINDOW}").mapInArrow(
-        _send(total // _BUCKET_BYTES + 1), "bucket int, id array<long>, start array<int>, run array<int>, anchor array<long>, text array<long>"
+    sent = rows.where(f"octet_length(text) >= {WINDOW}").mapInArrow(
+        _send(total // _BUCKET_BYTES + 1), "bucket long, id array<long>, place array<long>, anchor array<int>, text array<long>"
     )
-    sent = materialize(sent, "window-runs")
-    met = materialize(sent.where("bucket >= 0").groupBy("bucket").applyInArrow(_meet, f"{_RUN}, anchor long"), "shared-runs")
-    at_once = sent.where("bucket < 0").select(F.explode(F.arrays_zip("id", "start", "run")).alias("r")).select("r.*")
+    met = materialize(sent.groupBy("bucket").applyInArrow(_meet, f"{_RUN}, anchor long"), "shared-runs")
 
-    still_open = met.where("anchor is not null").groupBy("id").agg(F.collect_list(F.struct("start", "run", "anchor")).alias("runs"))
-    pieces = rows.join(still_open, "id").select("id", "text", "runs").mapInArrow(_cut_out, "anchor long, id long, start int, bytes binary")
+    # Both joins below deal the texts by id, which Spark does once for the two.
+    start, run = F.floor(F.col("place") / 64).cast("int"), (F.col("place") % 64).cast("int")
+    still_open = met.where("anchor is not null").hint("merge")
+    pieces = rows.join(still_open, "id").select("anchor", "id", start.alias("start"), F.substring("text", start + 1, run + WINDOW - 1).alias("bytes"))
     edges = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_order_suffixes, _RUN)
-    repeats = met.where("anchor is null").select("id", "start", "run").union(at_once).union(edges)
-    repeats = repeats.groupBy("id").agg(F.collect_list(F.struct("start", "run")).alias("runs"))
-    cleaned = rows.join(materialize(repeats, "repeats"), "id", "left").select("id", "text", "runs")
-    return cleaned.mapInArrow(_remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", key)
-
+    repeats = met.where("anchor is null").select("id", "place").union(edges).groupBy("id").agg(F.collect_list("place").alias("runs"))
+    cleaned = rows.join(repeats.hint("merge"), "id", "left").select("id", "text", "runs")
+    nameless = every.where("id is null").select("id", "text", F.lit(None).cast("array<long>").alias("runs"))
+    schema = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    return cleaned.union(nameless).mapInArrow(_remove, schema).withColumnRenamed("id", key)
