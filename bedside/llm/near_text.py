@@ -175,7 +175,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("family", "id", (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("tile"), (F.col("own") > F.col("other")).cast("int").alias("side"))
     )
-    dealt = rows.join(tiles, "id").repartition("family", "tile").sortWithinPartitions("family", "tile")
+    # The families grow with the corpus: join them by merging at every size.
+    dealt = rows.join(tiles.hint("merge"), "id").repartition("family", "tile").sortWithinPartitions("family", "tile")
     links = materialize(dealt.mapInArrow(_link_tiles, "a long, b long"), "text-links")
     found = connected_components(links)
 
