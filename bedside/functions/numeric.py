@@ -26,26 +26,23 @@ def exact_mean(value: str | Column) -> Column:
     mean therefore does not depend on the order in which partial sums meet,
     and readings averaging exactly 100 give exactly 100.  The decimal path
     runs only for the rows that need it, so the aggregate costs about what a
-    floating-point mean does.  Groups holding infinities or values too small
-    for 18 decimals fall back to the floating-point mean.
+    floating-point mean does.  Groups take the floating-point mean where an
+    exact sum overflows, or where a value is infinite or has more than 18
+    decimals.
     """
     v = col_of(value)
-    in_cents = v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(1e15)) & (v == F.rint(v * F.lit(100.0)) / F.lit(100.0))
-    cents = F.when(in_cents, F.rint(v * F.lit(100.0)).cast("long"))
+    whole = F.when(~F.isnan(v) & (v == F.rint(v * F.lit(100.0)) / F.lit(100.0)), F.rint(v * F.lit(100.0)))
+    cents = whole.try_cast("long")
     as_decimal = v.try_cast(EXACT_SUM_TYPE)
-    # A value with more than 18 decimals (below 0.01 in size) does not fit;
-    # a group holding one takes the floating-point mean instead.
-    rest = F.when(~in_cents & (as_decimal.cast("double") == v), as_decimal)
+    rest = F.when(cents.isNull() & (as_decimal.cast("double") == v), as_decimal)
     n_val = F.count(v)
     n_exact = F.count(cents) + F.count(rest)
-    total = F.coalesce(F.sum(cents), F.lit(0)).cast(EXACT_SUM_TYPE) / F.lit(100) + F.coalesce(
-        F.sum(rest), F.lit(0).cast(EXACT_SUM_TYPE)
-    )
-    return (
-        F.when(n_val == 0, F.lit(None).cast("double"))
-        .when(n_exact == n_val, (total / n_val).cast("double"))
-        .otherwise(F.avg(v))
-    )
+    # A sum over no rows is 0; a null over some rows is an overflow and must stay null.
+    zero = F.lit(0).cast(EXACT_SUM_TYPE)
+    sum_of = lambda part: F.when(F.count(part) == 0, zero).otherwise(F.try_sum(part).try_cast(EXACT_SUM_TYPE))
+    total = F.try_add(F.try_divide(sum_of(cents), F.lit(100)), sum_of(rest))
+    exact = F.try_divide(total, n_val).cast("double")
+    return F.when(n_val == 0, F.lit(None).cast("double")).when((n_exact == n_val) & exact.isNotNull(), exact).otherwise(F.avg(v))
 
 
 def round_half_even(value: str | Column, digits: int = 2) -> Column:

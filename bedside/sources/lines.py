@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, MapType, StringType, StructField, StructType, TimestampType
 
 # The reading schema of the monitor's input files.
 READING_SCHEMA = StructType(
@@ -56,10 +56,21 @@ def parse_instant(text: str | Column) -> Column:
     return F.when(t.rlike(ISO_INSTANT), t.try_cast("timestamp"))
 
 
+def parse_object(raw: Column, schema: DataType) -> Column:
+    """A line that is exactly one JSON object, parsed by ``schema``; else null.
+
+    The line is read as the first of two elements of an array.  Text around
+    the object, a second object or a closing bracket all change the number of
+    elements or break the array.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), raw, F.lit(",{}]")), ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 2, F.element_at(parsed, 1))
+
+
 def decode_columns(line: str | Column) -> list[Column]:
     """``patient_id``, ``heart_rate`` and ``event_time`` decoded from one line."""
     raw = F.col(line) if isinstance(line, str) else line
-    parsed = F.from_json(raw, _PARSE_SCHEMA)
+    parsed = parse_object(raw, _PARSE_SCHEMA)
     rate = parsed["heart_rate"]
     # Spark reads the strings "NaN" and "Infinity" as numbers; a quoted
     # value is not a JSON number, so it is null.
@@ -80,7 +91,7 @@ def decode_lines(lines: DataFrame, *, line: str = "line", keep: tuple[str, ...]
 def is_json_object(line: str | Column) -> Column:
     """True when the line is one JSON object (the literal NaN allowed as a value)."""
     raw = F.col(line) if isinstance(line, str) else line
-    return F.from_json(raw, "map<string,string>").isNotNull()
+    return parse_object(raw, MapType(StringType(), StringType())).isNotNull()
 
 
 def rejection_reason(line: str | Column, event_time: str | Column) -> Column:

@@ -14,6 +14,7 @@ import posixpath
 import xml.etree.ElementTree as ET
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,12 @@ _PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 INTAKE_COLUMNS = {"Patient Number": ("patient_number", "bigint"), "Heart Rate (bpm)": ("heart_rate_bpm", "double")}
 
 
-def _column_letters(ref: str) -> str:
-    return "".join(ch for ch in ref if ch.isalpha())
+def _column_number(ref: str) -> int:
+    """1 for A1, 27 for AA1."""
+    number = 0
+    for ch in filter(str.isalpha, ref):
+        number = number * 26 + ord(ch.upper()) - 64
+    return number
 
 
 def _first_sheet_path(book: zipfile.ZipFile) -> str:
@@ -72,8 +77,8 @@ def _convert(text: str | None, kind: str):
     if kind == "double":
         return float(text)
     if kind in ("bigint", "int"):
-        number = float(text)
-        return int(number) if number.is_integer() else None
+        number = Decimal(text.strip())
+        return int(number) if number == number.to_integral_value() else None
     return text
 
 
@@ -81,26 +86,31 @@ def read_sheet(content: bytes, columns: dict[str, tuple[str, str]]) -> Iterator[
     """Yield ``(sheet row, {output name: value})`` for every data row of the first sheet."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         shared = _shared_strings(book)
-        wanted: dict[str, tuple[str, str]] = {}
+        wanted: dict[int, tuple[str, str]] = {}
         with book.open(_first_sheet_path(book)) as sheet:
+            row_no = 0
             for _, row in ET.iterparse(sheet):
                 if row.tag != f"{_NS}row":
                     continue
-                row_no = int(row.get("r"))
-                cells = {_column_letters(c.get("r", "")): c for c in row.iter(f"{_NS}c")}
+                # Rows and cells may leave out their reference; they then follow the one before.
+                row_no = int(row.get("r", row_no + 1))
+                cells, column = {}, 0
+                for cell in row.iter(f"{_NS}c"):
+                    column = _column_number(cell.get("r")) if cell.get("r") else column + 1
+                    cells[column] = cell
                 if row_no == 1:
-                    for letters, cell in cells.items():
+                    for column, cell in cells.items():
                         name = _cell_text(cell, shared)
                         if name in columns:
-                            wanted[letters] = columns[name]
+                            wanted[column] = columns[name]
                     missing = set(columns) - {_cell_text(cells[k], shared) for k in wanted}
                     if missing:
                         raise ValueError(f"workbook lacks columns {sorted(missing)}")
                 else:
                     values = {out: None for out, _ in columns.values()}
-                    for letters, (out, kind) in wanted.items():
-                        if letters in cells:
-                            values[out] = _convert(_cell_text(cells[letters], shared), kind)
+                    for column, (out, kind) in wanted.items():
+                        if column in cells:
+                            values[out] = _convert(_cell_text(cells[column], shared), kind)
                     yield row_no, values
                 row.clear()
 

@@ -137,15 +137,13 @@ def batch_writer(run: MonitorRun, cfg: MonitorSettings):
                 F.col("window_start").alias("curr_window_start"),
                 round_half_even(cfg.avg_col, 2).alias(cfg.avg_col),
             )
-            # Most batches raise no alert; they leave no alert file behind.
-            if not alerts.isEmpty():
-                (
-                    alerts.coalesce(1)
-                    .write.mode("overwrite")
-                    .option("header", True)
-                    .option("timestampFormat", ALERT_TIME_FORMAT)
-                    .csv(f"{run.alerts_dir}/batch_id={batch_id}")
-                )
+            # Written even when empty, so that a replayed batch replaces the alerts it logged before.
+            (
+                alerts.write.mode("overwrite")
+                .option("header", True)
+                .option("timestampFormat", ALERT_TIME_FORMAT)
+                .csv(f"{run.alerts_dir}/batch_id={batch_id}")
+            )
         finally:
             batch.unpersist()
 
@@ -245,7 +243,7 @@ def start_monitor(
     return start_with_partitions(spark, writer, cfg.state_partitions), run
 
 
-def wait_for_watermark(query, watermark_us: int, timeout_s: float = 600.0) -> None:
+def wait_for_watermark(query, watermark_us: int) -> None:
     """Block until ``query`` has run a batch whose watermark is at least ``watermark_us``.
 
     Windows ending at or before a batch's watermark are emitted by that
@@ -253,15 +251,16 @@ def wait_for_watermark(query, watermark_us: int, timeout_s: float = 600.0) -> No
     """
     epoch = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
     wanted = (epoch + _dt.timedelta(microseconds=watermark_us)).strftime("%Y-%m-%dT%H:%M:%S")
-    deadline = time.monotonic() + timeout_s
-    while time.monotonic() < deadline:
+    while True:
+        active = query.isActive
         if query.exception() is not None:
             raise query.exception()
         seen = ((query.lastProgress or {}).get("eventTime") or {}).get("watermark")
         if seen and seen[:19] >= wanted:
             return
+        if not active:
+            raise RuntimeError(f"the query stopped before watermark {wanted}")
         time.sleep(0.5)
-    raise TimeoutError(f"watermark {wanted} not reached in {timeout_s:.0f} s")
 
 
 def drain(query, source_dir: str, markers: DataFrame, cfg: MonitorSettings = MonitorSettings()) -> None:

@@ -62,3 +62,14 @@ def test_rejected_lines_have_no_time(spark):
     assert rejected.join(good, ["source_file", "line_no"]).count() == 0
     reasons = {r[0] for r in rejected.select("reason").distinct().collect()}
     assert reasons <= {"blank", "not_json", "bad_time"}
+
+
+def test_only_one_whole_object_is_a_reading(spark):
+    # Deliberately damaged lines, made up for the test.
+    good = '{"patient_id": 7, "heart_rate": 80.5, "event_time": "2026-06-16T12:02:00Z"}'
+    damaged = [f"{good} tail", f"{good}{good}", f"{good},{good}", good.replace('"', "'"), f"[{good}]", good[:-1], f"{good}] x", f"{good}],[{good}", f"{good}] {good}", "null", "7", f"x{good}"]
+    rows = spark.createDataFrame([(i, line) for i, line in enumerate([good, f"  {good} ", *damaged])], "i int, line string")
+    got = decode_lines(rows, keep=("i", "line")).withColumn("why", rejection_reason("line", "event_time")).orderBy("i").collect()
+    assert [r["heart_rate"] for r in got[:2]] == [80.5, 80.5] and [r["why"] for r in got[:2]] == [None, None]
+    for r in got[2:]:
+        assert (r["patient_id"], r["heart_rate"], r["event_time"], r["why"]) == (None, None, None, "not_json"), r["line"]
