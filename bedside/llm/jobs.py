@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedside.llm import language, mixing, near_text, near_vectors, packing, pii, placement, repeated_text, top_products
+from bedside.llm import fluency, language, mixing, near_text, near_vectors, packing, pii, placement, repeated_text, top_products
 from bedside.sources.tables import read_table
 
 
@@ -27,6 +27,15 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 
+def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents read like the trusted ones of their language: good by all their labels, and not toxic."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"])
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "quality", "toxic"])
+    trusted = labels.groupBy("doc_id").agg((F.min("quality") == 1) & (F.max("toxic") == 0)).toDF("doc_id", "trusted")
+    judged = fluency.judge_fluency(docs.join(trusted, "doc_id", "left"), F.col("trusted"), language.is_held_out(F.col("doc_id")))
+    return judged.select("doc_id", "lang", "perplexity", "most", "kept")
+
+
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, a digest and a list of the personal data found in every document."""
     found = pii.find_personal_data(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
