@@ -29,6 +29,7 @@ SHARD_GRAMS = 1 << 22  # 50 MB in every task
 _BITS = 12
 _PIECE = 1 << 16  # characters read at a time, so a long text needs little memory
 _BUFFER = 1 << 22  # grams held by a counting task
+_COUNTED = "lang string, gram long, n long"
 _COUNTS = pa.schema([("lang", pa.string()), ("gram", pa.int64()), ("n", pa.int64())])
 
 
@@ -142,29 +143,20 @@ def _add_shard(texts: DataFrame, shard: DataFrame) -> DataFrame:
     return texts.mapInArrow(add, texts.schema)
 
 
-def judge_fluency(docs: DataFrame, trusted: Column, held_out: Column, text: str = "text", lang: str = "lang", quantile: float = QUANTILE) -> DataFrame:
-    """Add ``perplexity``, ``most`` (the limit of the language) and ``kept``; the text column is left out.
+def add_perplexity(docs: DataFrame, trusted: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """Replace the text of ``docs`` by its ``perplexity`` under a model of the ``trusted`` texts.
 
-    Trusted texts train the model, but for those that are ``held_out``: their
-    ``quantile`` is the limit.  Nulls in either condition are false.  A null or empty
-    text has no perplexity and is not kept.  A language without trusted text, or
-    without held-out trusted text, has no limit, and all its other texts are kept.
-    Null is a language of its own.  Columns already named like the new ones are
-    replaced, others kept.
+    Both tables have the two named columns.  A null or empty text has no perplexity.
+    Null is a language of its own, and without trusted text in a language all
+    characters are equally likely.  A column already named ``perplexity`` is
+    replaced, others are kept.
     """
-    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in (text, "perplexity", "most", "kept")))
-    yes = lambda condition: F.coalesce(condition, F.lit(False))
-    texts = docs.select(
-        rest.alias("rest"),
-        F.col(text).alias("text"),
-        F.coalesce(F.col(lang), F.lit("")).alias("lang"),
-        (yes(trusted) & ~yes(held_out)).alias("counted"),
-        (yes(trusted) & yes(held_out)).alias("sets_limit"),
-        F.lit(0.0).alias("log_p"),
-        F.lit(0).cast("long").alias("length"),
-    )
-    counts = texts.where("text != ''").select("text", "lang", "counted").mapInArrow(_count, "lang string, gram long, n long")
-    counts = materialize(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "grams")
+    language = F.coalesce(F.col(lang), F.lit("")).alias("lang")
+    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in (text, "perplexity"))).alias("rest")
+    texts = docs.select(rest, F.col(text).alias("text"), language, F.lit(0.0).alias("log_p"), F.lit(0).cast("long").alias("length"))
+    counted = trusted.select(F.col(text).alias("text"), language, F.lit(True)).where("text != ''").mapInArrow(_count, _COUNTED)
+    wanted = texts.select("text", "lang", F.lit(False)).where("text != ''").mapInArrow(_count, _COUNTED)
+    counts = materialize(counted.union(wanted).groupBy("lang", "gram").agg(F.sum("n").alias("n")), "grams")
     model = materialize(gram_probabilities(counts).select("lang", "gram", F.log("p").cast("float").alias("log_p")), "gram-probabilities")
     shards = max(1, -(-model.count() // SHARD_GRAMS))
     for i in range(shards):
@@ -172,8 +164,20 @@ def judge_fluency(docs: DataFrame, trusted: Column, held_out: Column, text: str
         if i + 1 < shards:
             texts = materialize(texts, "partly-scored")
     perplexity = F.when(F.col("length") > 0, F.exp(-F.col("log_p") / F.col("length")))
-    scored = materialize(texts.select("rest", "lang", "sets_limit", perplexity.alias("perplexity")), "perplexities")
-    limits = scored.where("sets_limit").groupBy("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("most"))
+    return materialize(texts.select("rest", perplexity.alias("perplexity")), "perplexities").select("rest.*", "perplexity")
+
+
+def judge_fluency(scored: DataFrame, sets_limit: Column, lang: str = "lang", quantile: float = QUANTILE) -> DataFrame:
+    """Add ``most``, the highest perplexity allowed in the row's language, and ``kept``.
+
+    The limit is the ``quantile`` of the rows where ``sets_limit`` holds: trusted
+    ones that the model was not trained on.  A language without such a row has a
+    null limit and keeps all its texts.  A row without perplexity is not kept.
+    Columns already named like the new ones are replaced.
+    """
+    scored = scored.drop("most", "kept")
+    limits = scored.where(sets_limit).groupBy(F.col(lang).alias("_limit_lang")).agg(F.percentile_approx("perplexity", quantile, 10_000).alias("most"))
     kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(True))
     # One row per language.
-    return scored.join(F.broadcast(limits), "lang", "left").select("rest.*", "perplexity", "most", kept.alias("kept"))
+    judged = scored.join(F.broadcast(limits), F.col(lang).eqNullSafe(F.col("_limit_lang")), "left")
+    return judged.drop("_limit_lang").withColumn("kept", kept)

@@ -49,7 +49,8 @@ def plain_model(trusted: list[str]):
 def test_equals_the_formula(spark, monkeypatch, shard):
     monkeypatch.setattr(fluency, "SHARD_GRAMS", shard)
     texts = [prose(1, 12), prose(2, 9), "The end of the road", prose(3, 5), "xyz and the rest", "été"]
-    got = fluency.judge_fluency(documents(spark, texts), F.col("doc_id") < 3, F.lit(False)).collect()
+    docs = documents(spark, texts)
+    got = fluency.add_perplexity(docs, docs.where("doc_id < 3")).collect()
     p = plain_model(texts[:3])
     assert len(got) == len(texts)
     for row in got:
@@ -74,13 +75,15 @@ def test_labelled_documents(spark):
 
 
 def test_odd_texts(spark):
-    docs = documents(spark, ODD * 2, langs=["en", None] * len(ODD)).withColumn("kept", F.lit("replaced")).withColumn("_", F.lit(3))
-    for trusted in (F.lit(None).cast("boolean"), F.col("doc_id") > 7):
-        got = fluency.judge_fluency(docs, trusted, F.col("doc_id") % 3 == 0)
+    docs = documents(spark, ODD * 2, langs=["en", None] * len(ODD)).withColumn("kept", F.lit("replaced")).withColumn("log_p", F.lit(3))
+    for trusted in (docs.limit(0), docs.where("doc_id > 7")):
+        scored = fluency.add_perplexity(docs, trusted)
+        got = fluency.judge_fluency(scored, F.col("doc_id") % 3 == 0)
         assert set(got.columns) == {*docs.columns, "perplexity", "most"} - {"text"}
         rows = {r["doc_id"]: r for r in got.collect()}
         assert len(rows) == 2 * len(ODD)
         for i, text in enumerate(ODD * 2):
             assert (rows[i]["perplexity"] is None) == (not text)
             assert text or not rows[i]["kept"]
-    assert fluency.judge_fluency(docs.limit(0), F.lit(True), F.lit(False)).count() == 0
+        assert all(r["kept"] == bool(r["perplexity"]) for r in fluency.judge_fluency(scored, F.lit(None).cast("boolean")).collect())
+    assert fluency.judge_fluency(fluency.add_perplexity(docs.limit(0), docs), F.lit(True)).count() == 0
