@@ -1,6 +1,6 @@
 """Expected-result SQL (DuckDB dialect) for the monitor's output from the landing log."""
 
-from bedside.plans.vitals_sql import exact_mean_sql, round_even_sql
+from bedside.plans.vitals_sql import SUSTAINED_ALERTS, exact_mean_sql, round_even_sql
 
 ORIGIN_US = 1781395200000000  # 2026-06-14 00:00:00 UTC in microseconds
 
@@ -63,31 +63,35 @@ FROM ({kept_readings_sql()}) WHERE is_late
 # Restarted at 2026-06-17 00:00 UTC.
 RESTARTED_STREAM_ALERTS = _alerts(_windows(kept_readings_sql(ORIGIN_US + 3 * 86400 * 1000000)))
 
-# The batch that finalises each window: the first whose eviction watermark
-# M(b - 1) - 4 min reaches the window's end; the marker batch and the one
-# after it finalise the rest.
-STREAM_WINDOW_REPORT_BATCHES = f"""
-WITH r AS (SELECT ((epoch_us(arrived_at) - {ORIGIN_US}) // 30000000) AS slot, event_time FROM vital_readings),
-s AS (SELECT slot, max(event_time) AS m FROM r GROUP BY slot),
-e AS (
-  SELECT row_number() OVER (ORDER BY slot) + 1 AS batch_no,
-         epoch_us(max(m) OVER (ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) - 240000000 AS at
-  FROM s
+# Each patient's latest window, and the run of breaching windows that ends with it.
+STATUS_BOARD = f"""
+WITH w AS (SELECT *, coalesce(avg_hr > 100 AND NOT isnan(avg_hr), false) AS hot FROM ({STREAM_WINDOWS})),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY patient_id, hot ORDER BY window_start) AS nth,
+         row_number() OVER (PARTITION BY patient_id ORDER BY window_start DESC) AS from_last
+  FROM w
 ),
-w AS ({STREAM_WINDOWS})
-SELECT w.*, coalesce((SELECT min(batch_no) FROM e WHERE e.at >= epoch_us(w.window_end)),
-                     (SELECT count(*) + 2 FROM s)) AS batch_no
-FROM w
+i AS (SELECT *, epoch_us(window_start) // 120000000 - nth AS run FROM r),
+s AS (SELECT *, min(window_start) OVER (PARTITION BY patient_id, hot, run) AS since FROM i)
+SELECT patient_id, window_start, avg_hr, n, CASE WHEN hot THEN since END AS breach_since,
+       hot AND since < window_start AS in_alert
+FROM s WHERE from_last = 1
 """
 
-ALERT_LATENCY = f"""
-WITH r AS (SELECT ((epoch_us(arrived_at) - {ORIGIN_US}) // 30000000) AS slot, arrived_at FROM vital_readings),
-b AS (SELECT row_number() OVER (ORDER BY slot) AS batch_no, max_at AS landed_at
-      FROM (SELECT slot, max(arrived_at) AS max_at FROM r GROUP BY slot)),
-w AS ({STREAM_WINDOW_REPORT_BATCHES}),
-a AS ({STREAM_ALERTS})
-SELECT a.patient_id, a.curr_window_start, w.batch_no, b.landed_at,
-       (epoch_us(b.landed_at) - epoch_us(w.window_end)) / 1e6 AS latency_seconds
-FROM a JOIN w ON a.patient_id IS NOT DISTINCT FROM w.patient_id AND a.curr_window_start = w.window_start
-LEFT JOIN b ON b.batch_no = w.batch_no
+# Alerts that differ between the complete readings and those that were in time.
+LATE_DATA_ALERTS = f"""
+WITH f AS ({SUSTAINED_ALERTS}), l AS ({STREAM_ALERTS}),
+b AS (
+  SELECT coalesce(f.patient_id, l.patient_id) AS patient_id,
+         coalesce(f.curr_window_start, l.curr_window_start) AS curr_window_start,
+         CASE WHEN l.curr_window_start IS NULL THEN 'missed' WHEN f.curr_window_start IS NULL THEN 'false' ELSE 'changed' END AS outcome,
+         f.avg_hr AS full_avg_hr, l.avg_hr AS live_avg_hr
+  FROM f FULL JOIN l ON f.patient_id IS NOT DISTINCT FROM l.patient_id AND f.curr_window_start = l.curr_window_start
+  WHERE f.avg_hr IS DISTINCT FROM l.avg_hr
+)
+SELECT b.*, (SELECT count(*) FROM ({LATE_ROWS}) d
+             WHERE d.patient_id IS NOT DISTINCT FROM b.patient_id
+               AND epoch_us(d.event_time) >= epoch_us(b.curr_window_start) - 120000000
+               AND epoch_us(d.event_time) < epoch_us(b.curr_window_start) + 120000000) AS late_rows
+FROM b
 """

@@ -24,6 +24,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as _dt
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,8 @@ from bedside import settings
 from bedside.functions.numeric import is_breach, round_half_even
 from bedside.functions.timecols import duration_micros, micros_interval, shift, spark_interval
 from bedside.operators.windows import window_stats
-from bedside.sources.files import ALERT_TIME_FORMAT
+from bedside.session import work_dir
+from bedside.sources.files import ALERT_TIME_FORMAT, land_delivery, read_alerts_csv
 from bedside.sources.lines import READING_SCHEMA, decode_lines
 
 
@@ -60,16 +62,22 @@ class MonitorSettings:
     # created; None keeps the session's spark.sql.shuffle.partitions.
     state_partitions: int | None = None
 
+    @property
+    def key_type(self) -> str:
+        """SQL type of the key."""
+        schema = self.schema if isinstance(self.schema, StructType) else StructType.fromDDL(self.schema)
+        return schema[self.key].dataType.simpleString()
+
 
 @dataclasses.dataclass
 class MonitorRun:
-    """Where a run wrote, and what its micro-batches reported."""
+    """Where a run wrote, how many micro-batches it had and, once drained, how many rows came too late."""
 
     report_dir: str
     alerts_dir: str
     checkpoint_dir: str
     batches: int = 0
-    rows_dropped_late: int = 0
+    late_rows: int | None = None
 
 
 def read_landed(spark: SparkSession, source_dir: str, cfg: MonitorSettings) -> DataFrame:
@@ -119,11 +127,16 @@ def finalised_windows(readings: DataFrame, cfg: MonitorSettings) -> DataFrame:
     )
 
 
-def batch_writer(run: MonitorRun, cfg: MonitorSettings):
-    """``foreachBatch`` callback: report windows and alerts under the batch id."""
+def batch_writer(run: MonitorRun, cfg: MonitorSettings, also: Callable[[DataFrame, int], None] | None = None):
+    """``foreachBatch`` callback: report windows and alerts under the batch id.
+
+    ``also`` is called with every non-empty batch and its id, to keep further
+    tables from the same run.
+    """
     wm = duration_micros(cfg.window)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        run.batches += 1
         # The micro-batch is computed once and reused by both writes.
         batch.persist()
         try:
@@ -144,36 +157,32 @@ def batch_writer(run: MonitorRun, cfg: MonitorSettings):
                 .option("timestampFormat", ALERT_TIME_FORMAT)
                 .csv(f"{run.alerts_dir}/batch_id={batch_id}")
             )
+            if also is not None:
+                also(batch, batch_id)
         finally:
             batch.unpersist()
 
     return write
 
 
-# Progress reports a query keeps; the late-row count sums them all.
-PROGRESS_KEPT = 100_000
-
-
 def start_with_partitions(spark: SparkSession, writer, partitions: int | None):
     """Start a streaming query whose new state uses ``partitions`` partitions.
 
-    The settings a query reads when it starts are applied for the start only
-    and the session's own values are put back afterwards.
+    The setting a query reads when it starts is applied for the start only
+    and the session's own value is put back afterwards.
     """
-    settings_at_start = {"spark.sql.streaming.numRecentProgressUpdates": str(PROGRESS_KEPT)}
-    if partitions:
-        settings_at_start["spark.sql.shuffle.partitions"] = str(int(partitions))
-    before = {key: spark.conf.get(key, None) for key in settings_at_start}
-    for key, value in settings_at_start.items():
-        spark.conf.set(key, value)
+    if not partitions:
+        return writer.start()
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(int(partitions)))
     try:
         return writer.start()
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def run_monitor(
@@ -184,6 +193,7 @@ def run_monitor(
     *,
     checkpoint_dir: str | None = None,
     trigger: dict | None = None,
+    also: Callable[[DataFrame, int], None] | None = None,
 ) -> MonitorRun:
     """Process what has landed in ``source_dir`` and stop (``availableNow``).
 
@@ -198,19 +208,51 @@ def run_monitor(
     stream = finalised_windows(read_landed(spark, source_dir, cfg), cfg)
     writer = (
         stream.writeStream.outputMode("append")
-        .foreachBatch(batch_writer(run, cfg))
+        .foreachBatch(batch_writer(run, cfg, also))
         .option("checkpointLocation", run.checkpoint_dir)
         .trigger(**(trigger or {"availableNow": True}))
     )
     query = start_with_partitions(spark, writer, cfg.state_partitions)
     query.awaitTermination()
-    progress = query.recentProgress
-    run.batches = len(progress)
-    run.rows_dropped_late = sum(
-        int(op.get("numRowsDroppedByWatermark", 0))
-        for p in progress
-        for op in (p.get("stateOperators") or [])
-    )
+    return run
+
+
+def count_late_rows(spark: SparkSession, run: MonitorRun, landed: DataFrame, cfg: MonitorSettings = MonitorSettings()) -> int:
+    """Rows of ``landed`` that came too late for their window, once the stream is drained.
+
+    ``landed`` holds the real readings, without end markers.  Every one with a
+    time is then in a reported window or was dropped.
+    """
+    in_time = read_report(spark, run, cfg).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    return landed.where(F.col(cfg.time).isNotNull()).count() - in_time
+
+
+def monitor_deliveries(
+    spark: SparkSession,
+    deliveries: list[DataFrame],
+    markers: DataFrame,
+    cfg: MonitorSettings = MonitorSettings(),
+    *,
+    also: Callable[[DataFrame, int], None] | None = None,
+) -> MonitorRun:
+    """Run the monitor over each delivery in turn, then over the end markers.
+
+    Every delivery is landed in a new watched folder and read by its own run;
+    all runs share one checkpoint, as when a monitor is stopped and started
+    again.  After the markers every real window is reported.  The number of
+    late rows is kept in the returned run and stored beside the report.
+    """
+    root = work_dir(spark, "monitor")
+    inbox = f"{root}/inbox"
+    landed = []
+    batches = 0
+    for number, rows in enumerate([*deliveries, markers]):
+        landed.append(land_delivery(rows.select(cfg.key, cfg.value, cfg.time), inbox, f"delivery-{number:03d}"))
+        run = run_monitor(spark, inbox, f"{root}/out", cfg, also=also)
+        batches += run.batches
+    run.batches = batches
+    run.late_rows = count_late_rows(spark, run, spark.read.schema(cfg.schema).json(landed[:-1]), cfg)
+    spark.range(1).select(F.lit(run.late_rows).cast("bigint").alias("late_rows")).write.parquet(f"{root}/out/late_rows")
     return run
 
 
@@ -270,8 +312,6 @@ def drain(query, source_dir: str, markers: DataFrame, cfg: MonitorSettings = Mon
     (``bedside.operators.series.end_markers``); the monitor's watermark then
     passes every real window, and the markers' own windows stay open.
     """
-    from bedside.sources.files import land_delivery
-
     marker_us = markers.agg(F.unix_micros(F.max(cfg.time))).first()[0]
     query.processAllAvailable()
     land_delivery(markers, source_dir, f"end-markers-{marker_us}")
@@ -282,7 +322,7 @@ def drain(query, source_dir: str, markers: DataFrame, cfg: MonitorSettings = Mon
 
 def read_report(spark: SparkSession, run: MonitorRun, cfg: MonitorSettings = MonitorSettings()) -> DataFrame:
     """All windows the run reported, with their ``batch_id``."""
-    schema = f"{cfg.key} {_key_type(cfg)}, window_start TIMESTAMP, window_end TIMESTAMP, {cfg.avg_col} DOUBLE, n BIGINT"
+    schema = f"{cfg.key} {cfg.key_type}, window_start TIMESTAMP, window_end TIMESTAMP, {cfg.avg_col} DOUBLE, n BIGINT"
     try:
         return spark.read.schema(schema).parquet(run.report_dir)
     except AnalysisException as exc:  # no batch was ever reported
@@ -293,12 +333,5 @@ def read_report(spark: SparkSession, run: MonitorRun, cfg: MonitorSettings = Mon
 
 def read_alerts(spark: SparkSession, run: MonitorRun, cfg: MonitorSettings = MonitorSettings()) -> DataFrame:
     """All alerts the run logged, read back from the headed CSV with its schema."""
-    from bedside.sources.files import read_alerts_csv
-
-    df = read_alerts_csv(spark, run.alerts_dir, key=cfg.key, key_type=_key_type(cfg), avg_col=cfg.avg_col)
+    df = read_alerts_csv(spark, run.alerts_dir, key=cfg.key, key_type=cfg.key_type, avg_col=cfg.avg_col)
     return df.select(cfg.key, "prev_window_start", "curr_window_start", cfg.avg_col)
-
-
-def _key_type(cfg: MonitorSettings) -> str:
-    schema = cfg.schema if isinstance(cfg.schema, StructType) else StructType.fromDDL(cfg.schema)
-    return schema[cfg.key].dataType.simpleString()
