@@ -3,9 +3,11 @@
     python -m bedside jobs
     python -m bedside run sustained_alerts --data /data/monitor --out /data/out/alerts
     python -m bedside explain sustained_alerts --data /data/monitor
+    python -m bedside prepare --workbooks /data/intake --out /data/prepared
     python -m bedside monitor --source /landing/inbox --out /data/monitor-run [--live]
 
-``run`` writes the job's result as parquet.  ``monitor`` processes what has
+``run`` writes the job's result as parquet.  ``prepare`` turns a folder of intake
+workbooks into the readings CSV for replay and prints its profile.  ``monitor`` processes what has
 landed and stops, or with ``--live`` keeps running on the 5-second trigger
 and prints each batch's report lines and alert messages.
 """
@@ -49,6 +51,9 @@ def main(argv: list[str] | None = None) -> int:
     exp = sub.add_parser("explain", help="print a job's formatted physical plan")
     exp.add_argument("job")
     exp.add_argument("--data", required=True, help="folder holding the <table>.parquet data sets")
+    prep = sub.add_parser("prepare", help="turn intake workbooks into the readings CSV for replay")
+    prep.add_argument("--workbooks", required=True, help="folder of .xlsx files")
+    prep.add_argument("--out", required=True)
     mon = sub.add_parser("monitor", help="run the live monitor over a watched folder")
     mon.add_argument("--source", required=True)
     mon.add_argument("--out", required=True)
@@ -71,6 +76,11 @@ def main(argv: list[str] | None = None) -> int:
         else:
             result.write.mode("overwrite").parquet(args.out)
         return 0
+    if args.command == "prepare":
+        replay_jobs.prepare_workbooks(spark, args.workbooks, args.out)
+        for row in spark.read.json(f"{args.out}/profile").toLocalIterator():
+            print(" ".join(f"{name}={value}" for name, value in row.asDict().items()))
+        return 0
     if args.live:
         from bedside.streaming.console import start_console_monitor
 
@@ -79,7 +89,7 @@ def main(argv: list[str] | None = None) -> int:
     from bedside.streaming.monitor import run_monitor
 
     result = run_monitor(spark, args.source, args.out)
-    print(f"batches={result.batches} rows_dropped_late={result.rows_dropped_late} report={result.report_dir} alerts={result.alerts_dir}")
+    print(f"batches={result.batches} report={result.report_dir} alerts={result.alerts_dir}")
     return 0
 
 

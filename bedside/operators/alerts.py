@@ -90,6 +90,26 @@ def sustained_alerts(
     return alerts.withColumn(avg_col, round_half_even(avg_col, 2))
 
 
+def flag_alerts(
+    windows: DataFrame,
+    *,
+    key: str = settings.KEY,
+    threshold: float = settings.THRESHOLD,
+    consecutive: int = settings.CONSECUTIVE,
+    window: str = settings.WINDOW,
+    avg_col: str = settings.AVG,
+) -> DataFrame:
+    """Key and start of every window, with ``is_breach`` and ``is_alert``."""
+    judged = windows.select(key, "window_start", is_breach(avg_col, threshold).alias("_breach"))
+    own = F.col("_k") == 0
+    counted = _forward_copies(judged, "window_start", consecutive, duration_micros(window)).groupBy(key, "_target").agg(
+        F.count_if(own).alias("_own"),
+        (F.count_if(own & F.col("_breach")) > 0).alias("is_breach"),
+        (F.count_if("_breach") == consecutive).alias("is_alert"),
+    )
+    return counted.where(F.col("_own") > 0).select(key, F.col("_target").alias("window_start"), "is_breach", "is_alert")
+
+
 def breach_runs(
     windows: DataFrame,
     *,

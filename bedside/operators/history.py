@@ -13,19 +13,18 @@ from pyspark.sql import functions as F
 from bedside import settings
 from bedside.functions.timecols import duration_micros, shift
 from bedside.operators.alerts import sustained_alerts
+from bedside.session import materialize
 
 
 def current_reports(reports: DataFrame, *, batch_keys: tuple[str, ...] = ("run_id", "batch_id")) -> DataFrame:
     """Rows of the latest write of every micro-batch, identical rows once.
 
     The latest write per micro-batch is a small aggregate (one row per
-    batch); a left-semi join keeps the rows of those writes, and adaptive
-    execution broadcasts the aggregate when it is small, so the report rows
-    are not shuffled by batch and a batch written many times never lands in
-    one task.  ``distinct`` then removes replayed copies with map-side
+    batch), written first so that Spark knows its size: it is broadcast to
+    the report rows while it is small, and they are then not shuffled by batch.  ``distinct`` then removes replayed copies with map-side
     combining.  Null and NaN match their like.
     """
-    latest = reports.groupBy(*batch_keys).agg(F.max("written_at").alias("written_at"))
+    latest = materialize(reports.groupBy(*batch_keys).agg(F.max("written_at").alias("written_at")), "latest-writes")
     kept = reports.join(latest, [*batch_keys, "written_at"], "left_semi")
     return kept.select(*reports.columns).distinct()
 
@@ -72,17 +71,39 @@ def run_summary(current: DataFrame, alerts: DataFrame, *, threshold: float = set
     )
 
 
-def merge_alert_log(log: DataFrame, *, window: str = settings.WINDOW) -> DataFrame:
-    """One alert per ``(patient_id, curr_window_start)`` from appended, partly damaged logs.
+def alert_latency(current: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per run and alert: seconds from the later window's end until its report was written.
 
-    The kept row prefers a readable average, then the latest log file, then
-    the larger average, then a readable previous start; a lost previous
-    start is restored as one window earlier.  The choice is one ``max`` over
-    a struct, so it does not depend on row order, and merging a merged
-    table again changes nothing.
+    ``alerts`` are the alerts of the ``current`` reports.  Both are counted
+    together by run, patient and window, so null patients match.
     """
-    wm = duration_micros(window)
-    pick = F.max(
+    at = ["run_id", "patient_id", "curr_window_start"]
+    reported = current.select(
+        "run_id", "patient_id", F.col("window_start").alias("curr_window_start"), "window_end", "written_at", F.lit(False).alias("_alert")
+    )
+    raised = alerts.select(*at, F.lit(True).alias("_alert"))
+    joined = reported.unionByName(raised, allowMissingColumns=True).groupBy(*at).agg(
+        F.max("window_end").alias("window_end"), F.min("written_at").alias("written_at"), F.max("_alert").alias("_alert")
+    )
+    latency = (F.unix_micros("written_at") - F.unix_micros("window_end")) / F.lit(1e6)
+    return joined.where("_alert").select(*at, "written_at", latency.alias("latency_seconds"))
+
+
+def upsert_alert_log(log: DataFrame, table_dir: str) -> None:
+    """Store the alerts of ``log`` in the alert table, replacing what its log files gave before.
+
+    The table keeps one row per log file, patient and window.  Storing the
+    same files again therefore changes nothing, and other files stay.
+    """
+    per_file = log.groupBy("log_file", "patient_id", "curr_window_start").agg(_best_row(), F.count(F.lit(1)).alias("n_logged"))
+    rows = per_file.select("patient_id", "_best.prev_window_start", "curr_window_start", "_best.avg_hr", "n_logged", "log_file")
+    # A file's alerts stay together, so that each becomes one file of the table.
+    rows.repartition("log_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("log_file").parquet(table_dir)
+
+
+def _best_row():
+    """Of the logged rows of one alert: a readable average, the latest log file, the larger average, a readable start."""
+    return F.max(
         F.struct(
             F.col("avg_hr").isNotNull().alias("has_avg"),
             F.col("log_file"),
@@ -90,14 +111,24 @@ def merge_alert_log(log: DataFrame, *, window: str = settings.WINDOW) -> DataFra
             F.col("prev_window_start").isNotNull().alias("has_prev"),
             F.col("prev_window_start"),
         )
-    )
-    merged = log.groupBy("patient_id", "curr_window_start").agg(
-        pick.alias("_pick"), F.count(F.lit(1)).alias("n_logged")
-    )
+    ).alias("_best")
+
+
+def merge_alert_log(log: DataFrame, *, window: str = settings.WINDOW) -> DataFrame:
+    """One alert per ``(patient_id, curr_window_start)`` from appended, partly damaged logs.
+
+    The kept row prefers a readable average, then the latest log file, then
+    the larger average, then a readable previous start; a lost previous
+    start is restored as one window earlier.  ``log`` may be a stored alert
+    table, whose rows count as many as they stand for.
+    """
+    logged = F.sum("n_logged") if "n_logged" in log.columns else F.count(F.lit(1))
+    merged = log.groupBy("patient_id", "curr_window_start").agg(_best_row(), logged.alias("n_logged"))
+    earlier = shift("curr_window_start", -duration_micros(window))
     return merged.select(
         "patient_id",
-        F.coalesce(F.col("_pick.prev_window_start"), shift("curr_window_start", -wm)).alias("prev_window_start"),
+        F.coalesce("_best.prev_window_start", earlier).alias("prev_window_start"),
         "curr_window_start",
-        F.col("_pick.avg_hr").alias("avg_hr"),
+        F.col("_best.avg_hr").alias("avg_hr"),
         "n_logged",
     )

@@ -29,17 +29,23 @@ def tick_series(
     max_ticks: int | None = settings.MAX_TICKS,
     step_seconds: int = settings.TICK_SECONDS,
     origin: _dt.datetime = settings.ORIGIN,
+    dealt_to: int | None = None,
 ) -> DataFrame:
     """``key, tick, value, event_time`` for the common ticks of every key.
 
     The common length is a scalar subquery (the smallest per-key count), not
     a join, and the per-key positions come from the distributed numbering.
+    Rows numbered without gaps and dealt out in turn to ``dealt_to`` keys, as
+    ``prepare_readings`` does, have their tick in their number and need no sort.
     """
     counts = prepared.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     shortest = F.min("_n")
     bound = F.least(shortest, F.lit(int(max_ticks))) if max_ticks is not None else shortest
     n_ticks = counts.select(bound.cast("bigint")).scalar()
-    ticked = dense_index(prepared.select(key, value, order), [order], name="tick", partition_by=[key])
+    if dealt_to:
+        ticked = prepared.withColumn("tick", F.floor(F.col(order) / F.lit(int(dealt_to))).cast("bigint"))
+    else:
+        ticked = dense_index(prepared.select(key, value, order), [order], name="tick", partition_by=[key])
     step = int(step_seconds) * 1_000_000
     start = epoch_micros(origin)
     return ticked.where(F.col("tick") < n_ticks).select(

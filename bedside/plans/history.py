@@ -8,13 +8,15 @@ from pyspark.sql.utils import AnalysisException
 
 from bedside.operators import history as hi
 from bedside.operators.alerts import first_alerts
-from bedside.session import materialize
+from bedside.session import materialize, work_dir
 from bedside.sources.tables import read_table
 
 ALERT_LOG_SCHEMA = (
     "patient_id INT, prev_window_start TIMESTAMP, curr_window_start TIMESTAMP, avg_hr DOUBLE, log_file STRING"
 )
 
+STORED_ALERTS_SCHEMA = "patient_id INT, prev_window_start TIMESTAMP, curr_window_start TIMESTAMP, avg_hr DOUBLE, n_logged BIGINT, log_file STRING"
+
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return hi.current_reports(read_table(spark, data_dir, "window_reports"))
@@ -40,6 +42,12 @@ def stream_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return hi.run_summary(current, hi.report_alerts(current))
 
 
+def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after its window closed each alert could be read in the run's report."""
+    current = materialize(_current(spark, data_dir), "current-reports")
+    return hi.alert_latency(current, hi.report_alerts(current))
+
+
 def alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert log, or no rows when no log was ever written."""
     try:
@@ -51,8 +59,10 @@ def alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The appended alert logs merged into one alert per patient and window."""
-    return hi.merge_alert_log(alert_log(spark, data_dir))
+    """The appended alert logs stored in the alert table, merged into one alert per patient and window."""
+    table = work_dir(spark, "alert-table")
+    hi.upsert_alert_log(alert_log(spark, data_dir), table)
+    return hi.merge_alert_log(spark.read.schema(STORED_ALERTS_SCHEMA).parquet(table))
 
 
 def first_logged_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

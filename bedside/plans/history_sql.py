@@ -87,3 +87,12 @@ SELECT source_file, count(*) AS n_rows,
 FROM (SELECT *, CASE WHEN isnan(heart_rate_bpm) THEN NULL ELSE heart_rate_bpm END AS r FROM intake_records)
 GROUP BY source_file
 """
+
+# Seconds from the end of each alert's window until its report was written.
+ALERT_LATENCY = f"""
+SELECT a.run_id, a.patient_id, a.curr_window_start, min(c.written_at) AS written_at,
+       (epoch_us(min(c.written_at)) - epoch_us(max(c.window_end))) / 1e6 AS latency_seconds
+FROM ({REPORT_ALERTS}) a JOIN ({CURRENT_WINDOW_REPORTS}) c
+  ON c.run_id = a.run_id AND c.patient_id IS NOT DISTINCT FROM a.patient_id AND c.window_start = a.curr_window_start
+GROUP BY ALL
+"""

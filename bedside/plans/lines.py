@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bedside.session import materialize
 from bedside.sources import lines as ln
 from bedside.sources.tables import read_table
 
@@ -28,7 +29,7 @@ def reading_lines_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readable lines that can never reach a window, with the reason.
+    """Readable lines that can never reach a window, with the reason, written to a quarantine table.
 
     Lines are judged before copies are removed, so only rejected lines
     (with their text) are shuffled.
@@ -39,4 +40,4 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = decoded.select("source_file", "line_no", "line", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
-    return ln.once_per_line(rejected)
+    return materialize(ln.once_per_line(rejected), "rejected-lines")

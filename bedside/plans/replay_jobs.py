@@ -25,6 +25,7 @@ from bedside.operators.series import end_markers, series_markers, tick_series
 from bedside.session import work_dir
 from bedside.sources import files
 from bedside.sources.tables import read_table, readings
+from bedside.sources.workbook import read_workbooks
 from bedside.streaming.monitor import MonitorRun, MonitorSettings, read_alerts, read_report, run_monitor
 
 EVENT_ORDER = ["event_id", "ts", "user_id", "event_type", "value", "props"]
@@ -54,10 +55,28 @@ def write_prepared(spark: SparkSession, prepared: DataFrame, name: str = "prepar
     return path
 
 
+def write_preparation(prepared: DataFrame, out_dir: str) -> str:
+    """Write prepared readings as CSV to ``out_dir/readings`` and their profile to ``out_dir/profile``.
+
+    Both replace what an earlier preparation wrote.  Returns the readings' folder.
+    """
+    readings_dir = f"{out_dir}/readings"
+    files.write_readings_csv(prepared, readings_dir)
+    written = files.read_readings_csv(prepared.sparkSession, readings_dir)
+    _profile(written).write.mode("overwrite").json(f"{out_dir}/profile")
+    return readings_dir
+
+
 def prepare_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Intake rows -> the prepared readings CSV, read back with its declared schema."""
-    path = write_prepared(spark, intake_prepared(spark, data_dir))
-    return files.read_readings_csv(spark, path)
+    """Intake rows -> the prepared readings CSV and its profile; the CSV read back."""
+    return files.read_readings_csv(spark, write_preparation(intake_prepared(spark, data_dir), work_dir(spark, "preparation")))
+
+
+def prepare_workbooks(spark: SparkSession, workbooks: str | list[str], out_dir: str) -> DataFrame:
+    """Intake workbooks -> the prepared readings CSV and its profile; the CSV read back."""
+    records = read_workbooks(spark, workbooks)
+    prepared = prepare_readings(records, order=["source_file", "row_no"], value="heart_rate_bpm")
+    return files.read_readings_csv(spark, write_preparation(prepared, out_dir))
 
 
 def readings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +87,7 @@ def readings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_replay(spark: SparkSession, prepared_csv: str, *, max_ticks: int | None = settings.MAX_TICKS) -> str:
     """Tick files of the prepared readings, then the markers, in a new folder."""
     prepared = files.read_readings_csv(spark, prepared_csv)
-    series = tick_series(prepared, max_ticks=max_ticks)
+    series = tick_series(prepared, max_ticks=max_ticks, dealt_to=settings.POOL_SIZE)
     folder = work_dir(spark, "ticks")
     files.write_tick_files(series, folder)
     files.write_tick_files(series_markers(series), folder)

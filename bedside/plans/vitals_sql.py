@@ -144,3 +144,37 @@ SELECT patient_id, window_start AS curr_window_start,
        || printf('%.1f', {round_even_sql("avg_hr", 1)}) || ' bpm' AS message
 FROM b WHERE window_start = prev_breach_start + INTERVAL 2 MINUTE
 """
+
+# Every window with its breach and alert flags.
+FLAGGED_WINDOWS = f"""
+SELECT w.*, a.patient_id IS NOT NULL OR a.curr_window_start IS NOT NULL AS is_alert
+FROM ({WINDOW_BREACH_FLAGS}) w LEFT JOIN ({SUSTAINED_ALERTS}) a
+  ON a.patient_id IS NOT DISTINCT FROM w.patient_id AND a.curr_window_start = w.window_start
+"""
+
+PATIENT_DAYS = f"""
+WITH r AS (
+  SELECT patient_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day,
+         CASE WHEN NOT isnan(heart_rate) THEN heart_rate END AS rate
+  FROM vital_readings WHERE event_time IS NOT NULL
+),
+c AS (SELECT patient_id, day, count(*) AS n_readings, count(*) - count(rate) AS n_missing,
+             {exact_mean_sql("rate")} AS mean_hr, min(rate) AS min_hr, max(rate) AS max_hr FROM r GROUP BY ALL),
+w AS (SELECT patient_id, CAST(window_start AS DATE) AS day, count(*) AS n_windows,
+             count_if(is_breach) AS n_breaches, count_if(is_alert) AS n_alerts FROM ({FLAGGED_WINDOWS}) GROUP BY ALL)
+SELECT c.*, n_windows, n_breaches, n_alerts
+FROM c JOIN w ON c.patient_id IS NOT DISTINCT FROM w.patient_id AND c.day = w.day
+"""
+
+WARD_DAYS = f"""
+WITH w AS (SELECT *, row_number() OVER () AS id FROM ({FLAGGED_WINDOWS})),
+p AS (
+  SELECT w.*, m.ward, row_number() OVER (PARTITION BY w.id ORDER BY m.moved_at DESC NULLS LAST, m.move_id DESC) AS nth
+  FROM w LEFT JOIN ward_moves m
+    ON m.patient_id = w.patient_id AND epoch_us(m.moved_at) <= epoch_us(w.window_start)
+)
+SELECT ward, CAST(window_start AS DATE) AS day,
+       count(DISTINCT patient_id) + max((patient_id IS NULL)::INT) AS n_patients,
+       count(*) AS n_windows, count_if(is_breach) AS n_breaches, count_if(is_alert) AS n_alerts
+FROM p WHERE nth = 1 GROUP BY ALL
+"""

@@ -134,7 +134,9 @@ def read_workbooks(
                 rows = [(base, r, *[v[n] for n in names]) for r, v in read_sheet(bytes(content), columns)]
                 yield pd.DataFrame(rows, columns=["source_file", "row_no", *names])
 
-    files = spark.read.format("binaryFile").load(paths if isinstance(paths, list) else [paths])
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(paths if isinstance(paths, list) else [paths])
+    if files.select("path").isEmpty():
+        raise FileNotFoundError(f"no workbook in {paths}")
     # One workbook per task slot: each row carries a whole file.
     files = files.select("path", "content").repartition(max(1, spark.sparkContext.defaultParallelism))
     return files.mapInPandas(decode, schema)

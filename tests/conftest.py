@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
 
 import duckdb
-import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["vital_readings", "reading_lines", "intake_records", "window_reports", "alert_log", "events"]
+TABLES = ["vital_readings", "reading_lines", "intake_records", "window_reports", "alert_log", "events", "ward_moves"]
 
 
 def data_root() -> str:
@@ -51,34 +52,24 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
-    if v is None:
-        return None
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_datetime64()
-    if v is pd.NaT:
-        return None
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    pdf = pdf.astype(object).where(pd.notna(pdf), None) if len(pdf) else pdf
-    out = []
-    for rec in pdf.itertuples(index=False):
-        out.append(tuple(_norm_value(v) for v in rec))
-    return out
+def rows_of(table: pa.Table) -> list[tuple]:
+    return [tuple(_norm_value(v) for v in rec.values()) for rec in table.to_pylist()]
 
 
 def _sort_key(row):
     return tuple((0, "") if v is None else (1, str(v)) for v in row)
 
 
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9):
-    """Order-free comparison; floats equal within ``rel``, NaN equals NaN."""
-    assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
+def assert_same_rows(actual: pa.Table, expected: pa.Table, rel: float = 1e-9):
+    """Order-free comparison; floats equal within ``rel``, NaN equals NaN and differs from null."""
+    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
     a = sorted(rows_of(actual), key=_sort_key)
     e = sorted(rows_of(expected), key=_sort_key)
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
@@ -90,5 +81,5 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float =
                 assert x == y or (x is not None and y is not None and str(x) == str(y)), (ra, re_)
 
 
-def spark_rows(df) -> pd.DataFrame:
-    return df.toPandas()
+def spark_rows(df) -> pa.Table:
+    return df.toArrow()

@@ -32,13 +32,13 @@ STREAMED = [
 @pytest.mark.parametrize("job,query", FAST, ids=[c[0].__name__ for c in FAST])
 def test_job_matches_sql(spark, folder, job, query):
     d = data_dir(folder)
-    assert_same_rows(spark_rows(job(spark, d)), duck(d).execute(query).df())
+    assert_same_rows(spark_rows(job(spark, d)), duck(d).execute(query).to_arrow_table())
 
 
 @pytest.mark.parametrize("job,query", STREAMED, ids=[c[0].__name__ for c in STREAMED])
 def test_streamed_job_matches_sql(spark, job, query):
     d = data_dir("sf0.01")
-    assert_same_rows(spark_rows(job(spark, d)), duck(d).execute(query).df())
+    assert_same_rows(spark_rows(job(spark, d)), duck(d).execute(query).to_arrow_table())
 
 
 def test_dense_events_counts(spark):
