@@ -15,6 +15,7 @@ CASES = [
     (history.stream_run_summary, history_sql.RUN_SUMMARY),
     (history.alert_log_merge, history_sql.MERGED_ALERT_LOG),
     (history.first_logged_alerts, history_sql.FIRST_LOGGED_ALERTS),
+    (history.alert_latency, history_sql.ALERT_LATENCY),
     (quality.repeated_readings, history_sql.REPEATED_READINGS),
     (quality.file_ingest_summary, history_sql.FILE_INGEST_SUMMARY),
     (quality.monitor_dropouts, history_sql.MONITOR_DROPOUTS),
@@ -37,16 +38,23 @@ def test_current_reports_is_idempotent(spark):
     assert_same_rows(spark_rows(twice), spark_rows(once))
 
 
-def test_merge_is_idempotent(spark):
-    from bedside.operators.history import merge_alert_log
+def test_storing_the_same_log_again_changes_nothing(spark, tmp_path):
+    from pyspark.sql import functions as F
 
-    merged = history.alert_log_merge(spark, data_dir("odd"))
-    again = merge_alert_log(merged.drop("n_logged").withColumn("log_file", merged["patient_id"].cast("string")))
-    assert_same_rows(spark_rows(again.drop("n_logged")), spark_rows(merged.drop("n_logged")))
+    from bedside.operators.history import merge_alert_log, upsert_alert_log
+
+    log = history.alert_log(spark, data_dir("odd"))
+    table = str(tmp_path / "alerts")
+    first_file = log.select(F.min("log_file")).first()[0]
+    for part in (log.where(F.col("log_file") == first_file), log, log):
+        upsert_alert_log(part, table)
+    stored = merge_alert_log(spark.read.schema(history.STORED_ALERTS_SCHEMA).parquet(table))
+    assert_same_rows(spark_rows(stored), spark_rows(merge_alert_log(log)))
 
 
 def test_missing_alert_log_reads_empty(spark, tmp_path):
     assert history.first_logged_alerts(spark, str(tmp_path)).count() == 0
+    assert history.alert_log_merge(spark, str(tmp_path)).count() == 0
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

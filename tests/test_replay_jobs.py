@@ -92,11 +92,34 @@ def test_demo_run_summary(spark):
     assert 1 <= summary["n_batches"] <= run.batches
 
 
+def test_preparation_replaces_earlier_output(spark, tmp_path):
+    out = str(tmp_path / "prepared")
+    for folder in ("sf0.01", "sf0.001"):
+        written = rj.write_preparation(rj.intake_prepared(spark, data_dir(folder)), out)
+    expected = duck(data_dir("sf0.001"))
+    assert_same_rows(spark_rows(rj.files.read_readings_csv(spark, written)), expected.execute(sql.INTAKE_PREPARED).to_arrow_table())
+    profile = spark.read.json(f"{out}/profile").select("n_readings", "n_patients", "mean_hr", "pct_above")
+    assert_same_rows(spark_rows(profile), expected.execute(sql.INTAKE_PROFILE).to_arrow_table())
+
+
+def test_dealt_rows_need_no_sort_for_their_ticks(spark):
+    from bedside.operators.series import tick_series
+
+    for rows in (5, 30, 95):
+        prepared = spark.range(rows).selectExpr("id AS seq", "CAST(id % 30 + 1 AS INT) AS patient_id", "CAST(id AS DOUBLE) AS heart_rate")
+        for ticks in (2, None):
+            by_number = tick_series(prepared, max_ticks=ticks, dealt_to=30)
+            assert "Sort" not in by_number._jdf.queryExecution().toString()
+            assert_same_rows(spark_rows(by_number), spark_rows(tick_series(prepared, max_ticks=ticks)))
+
+
 def test_missing_inputs_fail(spark, tmp_path):
     from bedside.sources import files
 
     with pytest.raises(Exception):
         rj.prepare_readings_job(spark, str(tmp_path)).count()
+    with pytest.raises(FileNotFoundError):
+        rj.prepare_workbooks(spark, str(tmp_path), str(tmp_path / "out"))
     with pytest.raises(Exception):
         files.read_readings_csv(spark, str(tmp_path / "absent")).count()
 
