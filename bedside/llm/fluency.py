@@ -7,9 +7,10 @@ character, so its context and its shorter suffix are shifts and masks.
 Spark counts the grams of all texts and works out the probability of each by
 joins of its count with those of its suffixes.  That table is what the texts are
 scored with.  It grows far more slowly than they do, but without a bound, so it
-goes to the tasks in shards of bounded size.  A text is kept unless its perplexity
-exceeds a quantile of what trusted texts of its language, left out of the counts,
-reach.
+goes to the tasks in shards of bounded size.  A text is kept unless its perplexity,
+or that of its least likely word, exceeds a quantile of what trusted texts of its
+language, left out of the counts, reach.  The mean over a text hides a few foreign
+words, such as insults in normal prose; the least likely word shows them.
 """
 
 from __future__ import annotations
@@ -25,10 +26,13 @@ from bedside.session import materialize
 
 ORDER = 5
 QUANTILE = 0.99
+WORD = 4  # letters; shorter words have too few for a mean
 SHARD_GRAMS = 1 << 22  # 50 MB in every task
 _BITS = 12
 _PIECE = 1 << 16  # characters read at a time, so a long text needs little memory
 _BUFFER = 1 << 22  # grams held by a counting task
+_LETTER = np.array([chr(c).isalpha() for c in range(1 << _BITS)])
+_SCORES = ("perplexity", "word_perplexity")
 _COUNTED = "lang string, gram long, n long"
 _COUNTS = pa.schema([("lang", pa.string()), ("gram", pa.int64()), ("n", pa.int64())])
 
@@ -111,8 +115,29 @@ def gram_probabilities(counts: DataFrame) -> DataFrame:
     return probabilities
 
 
+class _Words:
+    """The mean of each word's values, from the grams and values of a text piece by piece."""
+
+    def __init__(self) -> None:
+        self._sums, self._sizes = [np.zeros(1)], [np.zeros(1, np.int64)]
+        self._inside = False
+
+    def add(self, found: np.ndarray, values: np.ndarray) -> None:
+        letter = _LETTER[found & ((1 << _BITS) - 1)]
+        word = np.cumsum(letter & ~np.r_[self._inside, letter[:-1]])  # 0 goes on from the piece before
+        self._inside = letter[-1]
+        for held, new in ((self._sums, np.bincount(word, values * letter)), (self._sizes, np.bincount(word[letter], minlength=word[-1] + 1))):
+            new[0] += held[-1][-1]
+            held[-1] = held[-1][:-1]
+            held.append(new)
+
+    def means(self) -> np.ndarray:
+        sums, sizes = np.concatenate(self._sums), np.concatenate(self._sizes)
+        return (sums[sizes >= WORD] / sizes[sizes >= WORD]).astype(np.float32)
+
+
 def _add_shard(texts: DataFrame, shard: DataFrame) -> DataFrame:
-    """Add to ``log_p`` of every text what the grams of one shard contribute."""
+    """Add to ``log_p`` of every text, and to its ``words``, what the grams of one shard contribute."""
     rows = shard.toArrow()
     model = {}
     langs = rows["lang"].combine_chunks().dictionary_encode()
@@ -122,22 +147,29 @@ def _add_shard(texts: DataFrame, shard: DataFrame) -> DataFrame:
         order = np.argsort(found)
         model[lang] = found[order], rows["log_p"].to_numpy()[own][order]
     sent = texts.sparkSession.sparkContext.broadcast(model)
-    at = {name: texts.columns.index(name) for name in ("text", "lang", "log_p", "length")}
+    at = {name: texts.columns.index(name) for name in ("text", "lang", "log_p", "length", "words")}
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sums, lengths = batch.column(at["log_p"]).to_numpy().copy(), np.zeros(batch.num_rows, np.int64)
+            means, before = [], batch.column(at["words"])
             for i, (text, lang) in enumerate(zip(batch.column(at["text"]), batch.column(at["lang"]))):
                 known, log_p = sent.value.get(lang.as_py(), (np.empty(0, np.int64), np.empty(0, np.float32)))
+                words = _Words()
                 for found in grams(text.as_py() or ""):
                     lengths[i] += len(found)
-                    found.sort()  # neighbours are then looked up together
-                    place = np.searchsorted(known, found)
+                    order = np.argsort(found)  # neighbours are then looked up together
+                    place = np.searchsorted(known, found[order])
                     hit = place < len(known)
-                    hit[hit] = known[place[hit]] == found[hit]
-                    sums[i] += log_p[place[hit]].sum(dtype=np.float64)
+                    hit[hit] = known[place[hit]] == found[order[hit]]
+                    values = np.zeros(len(found))
+                    values[order[hit]] = log_p[place[hit]]
+                    sums[i] += values.sum()
+                    words.add(found, values)
+                means.append(words.means() + (before[i].values.to_numpy() if before[i].is_valid else np.float32(0)))
             columns = list(batch.columns)
             columns[at["log_p"]], columns[at["length"]] = pa.array(sums), pa.array(lengths)
+            columns[at["words"]] = pa.array(means, pa.list_(pa.float32()))
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
     return texts.mapInArrow(add, texts.schema)
@@ -146,14 +178,16 @@ def _add_shard(texts: DataFrame, shard: DataFrame) -> DataFrame:
 def add_perplexity(docs: DataFrame, trusted: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """Replace the text of ``docs`` by its ``perplexity`` under a model of the ``trusted`` texts.
 
+    ``word_perplexity`` is that of its least likely word of four letters or more,
+    null where it has none.
     Both tables have the two named columns.  A null or empty text has no perplexity.
     Null is a language of its own, and without trusted text in a language all
-    characters are equally likely.  A column already named ``perplexity`` is
+    characters are equally likely.  Columns already named like the new ones are
     replaced, others are kept.
     """
     language = F.coalesce(F.col(lang), F.lit("")).alias("lang")
-    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in (text, "perplexity"))).alias("rest")
-    texts = docs.select(rest, F.col(text).alias("text"), language, F.lit(0.0).alias("log_p"), F.lit(0).cast("long").alias("length"))
+    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in (text, *_SCORES))).alias("rest")
+    texts = docs.select(rest, F.col(text).alias("text"), language, F.lit(0.0).alias("log_p"), F.lit(0).cast("long").alias("length"), F.lit(None).cast("array<float>").alias("words"))
     counted = trusted.select(F.col(text).alias("text"), language, F.lit(True)).where("text != ''").mapInArrow(_count, _COUNTED)
     wanted = texts.select("text", "lang", F.lit(False)).where("text != ''").mapInArrow(_count, _COUNTED)
     counts = materialize(counted.union(wanted).groupBy("lang", "gram").agg(F.sum("n").alias("n")), "grams")
@@ -164,20 +198,23 @@ def add_perplexity(docs: DataFrame, trusted: DataFrame, text: str = "text", lang
         if i + 1 < shards:
             texts = materialize(texts, "partly-scored")
     perplexity = F.when(F.col("length") > 0, F.exp(-F.col("log_p") / F.col("length")))
-    return materialize(texts.select("rest", perplexity.alias("perplexity")), "perplexities").select("rest.*", "perplexity")
+    scores = perplexity.alias("perplexity"), F.exp(-F.array_min("words")).alias("word_perplexity")
+    return materialize(texts.select("rest", *scores), "perplexities").select("rest.*", *_SCORES)
 
 
 def judge_fluency(scored: DataFrame, sets_limit: Column, lang: str = "lang", quantile: float = QUANTILE) -> DataFrame:
-    """Add ``most``, the highest perplexity allowed in the row's language, and ``kept``.
+    """Add ``most`` and ``word_most``, the highest perplexities allowed in the row's language, and ``kept``.
 
-    The limit is the ``quantile`` of the rows where ``sets_limit`` holds: trusted
+    Each limit is the ``quantile`` of the rows where ``sets_limit`` holds: trusted
     ones that the model was not trained on.  A language without such a row has a
     null limit and keeps all its texts.  A row without perplexity is not kept.
     Columns already named like the new ones are replaced.
     """
-    scored = scored.drop("most", "kept")
-    limits = scored.where(sets_limit).groupBy(F.col(lang).alias("_limit_lang")).agg(F.percentile_approx("perplexity", quantile, 10_000).alias("most"))
-    kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(True))
+    scored = scored.drop("most", "word_most", "kept")
+    limit = [F.percentile_approx(score, quantile, 10_000).alias(most) for score, most in zip(_SCORES, ("most", "word_most"))]
+    limits = scored.where(sets_limit).groupBy(F.col(lang).alias("_limit_lang")).agg(*limit)
+    fluent = [F.coalesce(F.col(score) <= F.col(most), F.lit(True)) for score, most in zip(_SCORES, ("most", "word_most"))]
+    kept = F.col("perplexity").isNotNull() & fluent[0] & fluent[1]
     # One row per language.
     judged = scored.join(F.broadcast(limits), F.col(lang).eqNullSafe(F.col("_limit_lang")), "left")
     return judged.drop("_limit_lang").withColumn("kept", kept)

@@ -37,7 +37,7 @@ def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
     trusted = materialize(trusted.select("doc_id", language.is_held_out(F.col("doc_id")).alias("sets_limit")), "trusted")
     scored = fluency.add_perplexity(docs, docs.join(trusted.where("not sets_limit"), "doc_id", "left_semi"))
     judged = fluency.judge_fluency(scored.join(trusted, "doc_id", "left"), F.col("sets_limit"))
-    return judged.select("doc_id", "lang", "perplexity", "most", "kept")
+    return judged.select("doc_id", "lang", "perplexity", "most", "word_perplexity", "word_most", "kept")
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

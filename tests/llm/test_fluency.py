@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +58,9 @@ def test_equals_the_formula(spark, monkeypatch, shard):
     for row in got:
         found = five_grams(texts[row["doc_id"]])
         assert row["perplexity"] == pytest.approx(math.exp(-sum(math.log(p(g)) for g in found) / len(found)), rel=1e-5)
+        words = [found[m.start() : m.end()] for m in re.finditer(r"[^\W\d_]{4,}", texts[row["doc_id"]])]
+        worst = max((math.exp(-sum(math.log(p(g)) for g in w) / len(w)) for w in words), default=None)
+        assert row["word_perplexity"] == (worst and pytest.approx(worst, rel=1e-5))
 
 
 def test_long_text_is_read_whole():
@@ -65,13 +70,29 @@ def test_long_text_is_read_whole():
     assert found == [sum(ord(c) << 12 * (4 - i) for i, c in enumerate(g)) for g in five_grams(text)]
 
 
+def test_words_across_pieces_are_whole(monkeypatch):
+    text = "a longer word, then x9yzzy and 12 more of them"
+    found = {}
+    for piece in (fluency._PIECE, 5):
+        monkeypatch.setattr(fluency, "_PIECE", piece)
+        words, at = fluency._Words(), 0
+        for part in fluency.grams(text):
+            words.add(part, np.arange(at, at + len(part), dtype=float))
+            at += len(part)
+        found[piece] = words.means().tolist()
+    assert list(found.values()) == [[(m.start() + m.end() - 1) / 2 for m in re.finditer("[a-z]{4,}", text)]] * 2
+
+
 def test_labelled_documents(spark):
-    """Rejects most bad documents and next to no good ones among those the model never counted."""
+    """Rejects most bad and toxic documents and next to no good ones among those the model never counted."""
     d = data_dir("sf0.1")
     labels = spark.read.parquet(f"{d}/labels.parquet")
     judged = jobs.document_fluency(spark, d).join(labels, "doc_id").where("quality = 0 or toxic = 1 or crc32(cast(doc_id as string)) % 5 = 0")
-    kept = {r["quality"]: r["kept"] for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
-    assert kept[1] > 0.97 and kept[0] < 0.3
+    kept = F.avg(F.col("kept").cast("int"))
+    share = {(r["quality"], r["toxic"]): r["kept"] for r in judged.groupBy("quality", "toxic").agg(kept.alias("kept")).collect()}
+    assert share[1, 0] > 0.97 and share[0, 0] < 0.3 and share[0, 1] < 0.3
+    by_lang = {r["lang"]: r["kept"] for r in judged.where("toxic = 1 and quality = 1").groupBy("lang").agg(kept.alias("kept")).collect()}
+    assert by_lang["en"] < 0.05
 
 
 def test_odd_texts(spark):
@@ -79,7 +100,7 @@ def test_odd_texts(spark):
     for trusted in (docs.limit(0), docs.where("doc_id > 7")):
         scored = fluency.add_perplexity(docs, trusted)
         got = fluency.judge_fluency(scored, F.col("doc_id") % 3 == 0)
-        assert set(got.columns) == {*docs.columns, "perplexity", "most"} - {"text"}
+        assert set(got.columns) == {*docs.columns, "perplexity", "most", "word_perplexity", "word_most"} - {"text"}
         rows = {r["doc_id"]: r for r in got.collect()}
         assert len(rows) == 2 * len(ODD)
         for i, text in enumerate(ODD * 2):
