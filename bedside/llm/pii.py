@@ -19,6 +19,17 @@ from pyspark.sql import functions as F
 _LOCAL = "[A-Za-z0-9._%+-]"
 _PART = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
+#: Countries by the length of their account numbers, which tells where a number ends.
+_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR", 27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+_ACCOUNTS = "|".join(
+    rf"(?:{names})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (rf"\x20?[A-Z0-9]{{{n % 4}}}" if n % 4 else "") for n, names in _COUNTRIES.items()
+)
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -40,7 +51,7 @@ EMAIL = Kind("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za
 IP = Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", "ip|address|host|server|adresse", 0.6)
 CARD = Kind("card", r"[0-9](?:[\x20-]?[0-9])++", r"[0-9](?:[\x20-]?[0-9]){13}", "card|visa|credit|karte|carte|tarjeta", 0.7)
 PHONE = Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", "phone|call|tel|mobile|fax", 0.7)
-IBAN = Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[0-9]{1,3})?+(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", "iban|bank|account|konto|compte|cuenta", 0.8)
+IBAN = Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_ACCOUNTS})(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", "iban|bank|account|konto|compte|cuenta", 0.8)
 
 #: In the order in which spans with the same start are listed.
 KINDS = (EMAIL, IP, CARD, PHONE, IBAN)

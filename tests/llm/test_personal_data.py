@@ -69,6 +69,19 @@ def test_account_numbers_need_their_checksum(spark):
     assert [MADE_UP[4][s["start"] : s["end"]] for s in spans if s["kind"] == "iban"] == ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published sample numbers; the texts around them are made up for the test.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "MT84MALT011000012345MTLCAST001S", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"]
+    after = ["", " CAIXESBB", " CAIXESBBXXX", " 12 Euro", " 1200", " EURO", " Euro", ", BIC CAIXESBB"]
+    texts = [f"konto {number}{rest}" for number in numbers for rest in after]
+    docs = documents(spark, texts)
+    for row in pii.find_personal_data(docs).collect():
+        found = [row["text"][s["start"] : s["end"]] for s in row["pii_spans"] if s["kind"] == "iban"]
+        assert found == [numbers[row["doc_id"] // len(after)]], row["text"]
+    for row in pii.redact_personal_data(docs).collect():
+        assert row["text"] == f"konto [IBAN]{after[row['doc_id'] % len(after)]}"
+
+
 def test_nearby_words_raise_the_score(spark):
     texts = ["my card 4111111111111111", "x 4111111111111111"]
     near, far = (r["pii_spans"][0]["score"] for r in pii.find_personal_data(documents(spark, texts)).orderBy("doc_id").collect())
