@@ -30,6 +30,7 @@ Filling = tuple[tuple[int, int], ...]  # (length, pieces of it), longest first
 
 _CACHE = 400_000
 _TRIES = 500
+_TRIES_PER_LENGTH = 4  # a complete plan takes one or two fillings for each length
 
 
 class WordEncoder:
@@ -149,12 +150,15 @@ def _fillings(left: dict[int, int], room: int, waste: int) -> Iterator[Filling]:
                     yield filling
 
 
-def plan_sequences(counts: dict[int, int], capacity: int, tries: int = _TRIES) -> list[tuple[Filling, int]]:
+def plan_sequences(counts: dict[int, int], capacity: int, tries: int | None = None) -> list[tuple[Filling, int]]:
     """Fillings and how often to use each, so that every piece is placed in few sequences.
 
     Stops at the lower bound, when the search is exhausted, or after ``tries``
-    fillings; the best plan found by then packs every piece in any case.
+    fillings; the best plan found by then packs every piece in any case.  Unless
+    given, ``tries`` grows with the number of lengths, so that several plans can
+    be completed.
     """
+    tries = max(_TRIES, _TRIES_PER_LENGTH * len(counts)) if tries is None else tries
     best = best_fit_plan(counts, capacity)
     used = sum(t for _, t in best)
     total = sum(s * n for s, n in counts.items())

@@ -61,3 +61,16 @@ def test_plans_are_complete_and_reach_the_optimum():
                 placed[s] = placed.get(s, 0) + n * times
         assert placed == counts
         assert sum(t for _, t in plan) == fewest(sizes, 20) <= sum(t for _, t in best_fit_plan(counts, 20))
+
+
+def test_plan_of_all_lengths_reaches_the_lower_bound():
+    counts = {s: (100 if s <= 1024 else 90) + s * s % 13 for s in range(1, 2049)}
+    least = -(-sum(s * n for s, n in counts.items()) // 2048)
+    plan = plan_sequences(counts, 2048)
+    assert sum(t for _, t in plan) == least < sum(t for _, t in best_fit_plan(counts, 2048))
+    placed = dict.fromkeys(counts, 0)
+    for filling, times in plan:
+        assert sum(s * n for s, n in filling) <= 2048
+        for s, n in filling:
+            placed[s] += n * times
+    assert placed == counts
