@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedside.llm import fluency, language, mixing, near_text, near_vectors, packing, pii, placement, repeated_text, top_products
+from bedside.llm import fluency, language, license_scan, mixing, near_text, near_vectors, packing, pii, placement, repeated_text, top_products
 from bedside.session import materialize
 from bedside.sources.tables import read_table
 
@@ -97,3 +97,21 @@ def document_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier ones, and a digest of the rest."""
     cleaned = repeated_text.remove_repeated_text(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases of every document with their places, and the labels of all notices found."""
+    found = license_scan.find_licenses(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    base = F.filter("found", lambda x: x["notice"] < len(license_scan.PHRASES))
+    starts = F.transform(base, lambda x: x["first_word"])
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda x: x["label"]))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels("found").alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda x: x["share"])), F.lit(0.0)).alias("score"),
+    )
