@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedside.llm import fluency, language, license_scan, mixing, near_text, near_vectors, packing, pii, placement, repeated_text, top_products
+from bedside.llm import fluency, language, license_scan, mixing, near_text, near_vectors, packing, pii, placement, repeated_text, top_products, whitening
 from bedside.session import materialize
 from bedside.sources.tables import read_table
 
@@ -115,3 +116,20 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         labels("found").alias("labels"),
         F.coalesce(F.array_max(F.transform("found", lambda x: x["share"])), F.lit(0.0)).alias("score"),
     )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four main components of all distinct ones, in steps of 1/256."""
+    rows = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+    rows = rows.where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    fitted = whitening.fit_whitening(rows)
+    # A row for each width of vectors, of which a table has few.
+    schema = "width int, n long, sums array<decimal(38,0)>, explained array<double>, identity_error double"
+    facts = spark.createDataFrame([(w, m.n, [Decimal(s) for s in m.sums], m.explained, m.identity_error) for w, m in fitted.items()], schema)
+    found = whitening.whiten(rows, fitted).withColumn("width", F.size("vector")).join(F.broadcast(facts), "width")
+    # Exact in whole numbers, and null where they don't fit a long.
+    apart = F.zip_with("vector", "sums", lambda x, s: F.try_subtract(F.try_multiply("n", x), s.try_cast("long")))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    found = found.select("*", deviation.alias("deviation"), F.posexplode(F.arrays_zip("whitened", "explained")).alias("nth", "c"))
+    return found.select("vec_id", (F.col("nth") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")
