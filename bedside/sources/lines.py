@@ -59,12 +59,14 @@ def parse_instant(text: str | Column) -> Column:
 def parse_object(raw: Column, schema: DataType) -> Column:
     """A line that is exactly one JSON object, parsed by ``schema``; else null.
 
-    The line is read as the first of two elements of an array.  Text around
-    the object, a second object or a closing bracket all change the number of
-    elements or break the array.
+    The line is read as the first element of an array, once with one element after
+    it and once with two.  Text around the object or a second object break the
+    array or add to it, and a line that closes it itself can't have both lengths.
     """
-    parsed = F.from_json(F.concat(F.lit("["), raw, F.lit(",{}]")), ArrayType(schema), {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 2, F.element_at(parsed, 1))
+    strict = {"allowSingleQuotes": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), raw, F.lit(",{}]")), ArrayType(schema), strict)
+    longer = F.from_json(F.concat(F.lit("["), raw, F.lit(",{},{}]")), ArrayType(StringType()), strict)
+    return F.when((F.size(parsed) == 2) & (F.size(longer) == 3), F.element_at(parsed, 1))
 
 
 def decode_columns(line: str | Column) -> list[Column]:

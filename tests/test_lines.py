@@ -22,6 +22,10 @@ CASES = [
     ('{"patient_id": 3, "heart_rate": 80}', (3, 80.0, None), "bad_time"),
     ('{"patient_id": 3, "heart_rate": 80, "event_ti', (None, None, None), "not_json"),
     ('[{"patient_id": 3, "heart_rate": 80, "event_time": "2026-06-14T00:00:30Z"}]', (None, None, None), "not_json"),
+    ('{"patient_id": 3, "heart_rate": 80, "event_time": "2026-06-14T00:00:30Z"},{}]', (None, None, None), "not_json"),
+    ('{"patient_id": 3, "heart_rate": 80, "event_time": "2026-06-14T00:00:30Z"},{}] text', (None, None, None), "not_json"),
+    ('{"patient_id": 3, "heart_rate": 80, "event_time": "2026-06-14T00:00:30Z"},{"x":1}]', (None, None, None), "not_json"),
+    ('{"patient_id": 3, "heart_rate": 80, "event_time": "2026-06-14T00:00:30Z"} {}', (None, None, None), "not_json"),
     ("junk text éè", (None, None, None), "not_json"),
     ("   ", (None, None, None), "blank"),
     ('{"Patient_id": 5, "heart_rate": 1e2, "event_time": "2026-06-14T00:00:30Z", "note": "Übel"}', (None, 100.0, "00:00:30"), None),
