@@ -7,8 +7,9 @@ is written again, identically or with new content.  The latest write of each
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from bedside import settings
 from bedside.functions.timecols import duration_micros, shift
@@ -89,16 +90,34 @@ def alert_latency(current: DataFrame, alerts: DataFrame) -> DataFrame:
     return joined.where("_alert").select(*at, "written_at", latency.alias("latency_seconds"))
 
 
+def stored_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The alert table: a row per log file, patient and window, by day; empty if nothing was ever stored."""
+    schema = "patient_id INT, prev_window_start TIMESTAMP, curr_window_start TIMESTAMP, avg_hr DOUBLE, log_file STRING, n_logged BIGINT, day STRING"
+    try:
+        return spark.read.schema(schema).parquet(table_dir)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def upsert_alert_log(log: DataFrame, table_dir: str) -> None:
-    """Store the alerts of ``log`` in the alert table, replacing what its log files gave before.
+    """Store the alerts of ``log`` in the alert table, by log file, patient and window.
 
-    The table keeps one row per log file, patient and window.  Storing the
-    same files again therefore changes nothing, and other files stay.
+    Storing the same log again changes nothing.  Only the days of which ``log`` has
+    alerts are read and written again.
     """
-    per_file = log.groupBy("log_file", "patient_id", "curr_window_start").agg(_best_row(), F.count(F.lit(1)).alias("n_logged"))
-    rows = per_file.select("patient_id", "_best.prev_window_start", "curr_window_start", "_best.avg_hr", "n_logged", "log_file")
-    # A file's alerts stay together, so that each becomes one file of the table.
-    rows.repartition("log_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("log_file").parquet(table_dir)
+    key = ["log_file", "patient_id", "curr_window_start"]
+    new = log.groupBy(*key).agg(_best_row(), F.count(F.lit(1)).alias("n_logged"))
+    day = F.coalesce(F.to_date("curr_window_start").cast("string"), F.lit("none"))
+    new = materialize(new.select(*key, "_best.prev_window_start", "_best.avg_hr", "n_logged", day.alias("day")), "logged-alerts")
+    days = [r["day"] for r in new.select("day").distinct().collect()]
+    old = stored_alerts(log.sparkSession, table_dir).where(F.col("day").isin(days))
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    row = F.max_by(F.struct("prev_window_start", "avg_hr", "n_logged"), "is_new").alias("row")
+    # Written elsewhere first, as the days are read while they are replaced.
+    merged = materialize(both.groupBy(*key, "day").agg(row).select(*key, "row.*", "day"), "alert-days")
+    merged.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_dir)
 
 
 def _best_row():

@@ -15,8 +15,6 @@ ALERT_LOG_SCHEMA = (
     "patient_id INT, prev_window_start TIMESTAMP, curr_window_start TIMESTAMP, avg_hr DOUBLE, log_file STRING"
 )
 
-STORED_ALERTS_SCHEMA = "patient_id INT, prev_window_start TIMESTAMP, curr_window_start TIMESTAMP, avg_hr DOUBLE, n_logged BIGINT, log_file STRING"
-
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return hi.current_reports(read_table(spark, data_dir, "window_reports"))
@@ -62,7 +60,7 @@ def alert_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The appended alert logs stored in the alert table, merged into one alert per patient and window."""
     table = work_dir(spark, "alert-table")
     hi.upsert_alert_log(alert_log(spark, data_dir), table)
-    return hi.merge_alert_log(spark.read.schema(STORED_ALERTS_SCHEMA).parquet(table))
+    return hi.merge_alert_log(hi.stored_alerts(spark, table))
 
 
 def first_logged_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,15 +41,34 @@ def test_current_reports_is_idempotent(spark):
 def test_storing_the_same_log_again_changes_nothing(spark, tmp_path):
     from pyspark.sql import functions as F
 
-    from bedside.operators.history import merge_alert_log, upsert_alert_log
+    from bedside.operators.history import merge_alert_log, stored_alerts, upsert_alert_log
 
     log = history.alert_log(spark, data_dir("odd"))
     table = str(tmp_path / "alerts")
     first_file = log.select(F.min("log_file")).first()[0]
     for part in (log.where(F.col("log_file") == first_file), log, log):
         upsert_alert_log(part, table)
-    stored = merge_alert_log(spark.read.schema(history.STORED_ALERTS_SCHEMA).parquet(table))
-    assert_same_rows(spark_rows(stored), spark_rows(merge_alert_log(log)))
+    assert_same_rows(spark_rows(merge_alert_log(stored_alerts(spark, table))), spark_rows(merge_alert_log(log)))
+
+
+def test_alert_table_rewrites_only_the_days_of_a_log(spark, tmp_path):
+    """Made-up alerts of two days; an empty file name isn't a missing one."""
+    import glob
+
+    from bedside.operators.history import merge_alert_log, stored_alerts, upsert_alert_log
+
+    rows = [(1, "2026-06-14 10:00", 101.0, "a"), (1, "2026-06-15 10:00", 102.0, ""), (1, "2026-06-15 10:00", 110.0, None), (None, "2026-06-15 10:00", 103.0, None)]
+    log = spark.createDataFrame(rows, "patient_id int, at string, avg_hr double, log_file string")
+    log = log.selectExpr("patient_id", "cast(null as timestamp) prev_window_start", "cast(at as timestamp) curr_window_start", "avg_hr", "log_file")
+    table = str(tmp_path / "alerts")
+    upsert_alert_log(log, table)
+    files = lambda day: set(glob.glob(f"{table}/day={day}/*.parquet"))
+    before = files("2026-06-14"), files("2026-06-15")
+    upsert_alert_log(log.where("log_file = ''"), table)
+    assert files("2026-06-14") == before[0] and files("2026-06-15") != before[1]
+    merged = merge_alert_log(stored_alerts(spark, table))
+    assert_same_rows(spark_rows(merged), spark_rows(merge_alert_log(log)))
+    assert {(r["patient_id"], r["avg_hr"], r["n_logged"]) for r in merged.collect()} == {(1, 101.0, 1), (1, 102.0, 2), (None, 103.0, 1)}
 
 
 def test_missing_alert_log_reads_empty(spark, tmp_path):
