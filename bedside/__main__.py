@@ -4,12 +4,15 @@
     python -m bedside run sustained_alerts --data /data/monitor --out /data/out/alerts
     python -m bedside explain sustained_alerts --data /data/monitor
     python -m bedside prepare --workbooks /data/intake --out /data/prepared
+    python -m bedside replay --readings /data/prepared/readings --out /landing/inbox [--all]
     python -m bedside monitor --source /landing/inbox --out /data/monitor-run [--live]
 
 ``run`` writes the job's result as parquet.  ``prepare`` turns a folder of intake
-workbooks into the readings CSV for replay and prints its profile.  ``monitor`` processes what has
-landed and stops, or with ``--live`` keeps running on the 5-second trigger
-and prints each batch's report lines and alert messages.
+workbooks into the readings CSV for replay and prints its profile.  ``replay`` writes
+that CSV as tick files, the end markers last: at most 60 ticks, or with ``--all`` every
+reading.  ``monitor`` processes what has landed and stops, or with ``--live`` keeps
+running on the 5-second trigger and prints each batch's report lines and alert messages.
+With ``--check-clocks`` it sets readings aside that are dated after their file.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from bedside import settings
 from bedside.plans import console_run, events, history, lines, quality, replay_jobs, stream_audit, vitals
 from bedside.session import use_utc
 
@@ -54,10 +58,15 @@ def main(argv: list[str] | None = None) -> int:
     prep = sub.add_parser("prepare", help="turn intake workbooks into the readings CSV for replay")
     prep.add_argument("--workbooks", required=True, help="folder of .xlsx files")
     prep.add_argument("--out", required=True)
+    rep = sub.add_parser("replay", help="write prepared readings as tick files for the monitor")
+    rep.add_argument("--readings", required=True, help="readings folder that 'prepare' wrote")
+    rep.add_argument("--out", required=True, help="watched folder of the monitor")
+    rep.add_argument("--all", action="store_true", help="replay every reading, not only the first 60 ticks")
     mon = sub.add_parser("monitor", help="run the live monitor over a watched folder")
     mon.add_argument("--source", required=True)
     mon.add_argument("--out", required=True)
     mon.add_argument("--live", action="store_true", help="keep running on the 5-second trigger")
+    mon.add_argument("--check-clocks", action="store_true", help="set readings aside that are dated after their file")
     args = parser.parse_args(argv)
 
     known = jobs()
@@ -81,14 +90,21 @@ def main(argv: list[str] | None = None) -> int:
         for row in spark.read.json(f"{args.out}/profile").toLocalIterator():
             print(" ".join(f"{name}={value}" for name, value in row.asDict().items()))
         return 0
+    if args.command == "replay":
+        limit = {} if not args.all else {"max_ticks": None, "part_ticks": replay_jobs.PART_TICKS}
+        print(replay_jobs.write_replay(spark, args.readings, folder=args.out, **limit))
+        return 0
+    from bedside.streaming.monitor import MonitorSettings, run_monitor, start_set_aside
+
+    cfg = MonitorSettings(arrival="_metadata.file_modification_time" if args.check_clocks else None)
     if args.live:
         from bedside.streaming.console import start_console_monitor
 
-        start_console_monitor(spark, args.source, args.out).awaitTermination()
+        if cfg.arrival:
+            start_set_aside(spark, args.source, args.out, cfg, trigger={"processingTime": settings.TRIGGER})
+        start_console_monitor(spark, args.source, args.out, cfg).awaitTermination()
         return 0
-    from bedside.streaming.monitor import run_monitor
-
-    result = run_monitor(spark, args.source, args.out)
+    result = run_monitor(spark, args.source, args.out, cfg)
     print(f"batches={result.batches} report={result.report_dir} alerts={result.alerts_dir}")
     return 0
 

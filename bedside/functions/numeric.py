@@ -35,14 +35,20 @@ def exact_mean(value: str | Column) -> Column:
     cents = whole.try_cast("long")
     as_decimal = v.try_cast(EXACT_SUM_TYPE)
     rest = F.when(cents.isNull() & (as_decimal.cast("double") == v), as_decimal)
-    n_val = F.count(v)
-    n_exact = F.count(cents) + F.count(rest)
+    return mean_of_parts(F.count(v), F.count(cents), F.count(rest), F.try_sum(cents), F.try_sum(rest), F.avg(v))
+
+
+def mean_of_parts(n: Column, n_cents: Column, n_rest: Column, cents: Column, rest: Column, floating: Column) -> Column:
+    """The mean of ``n`` values from their sum in whole cents and the sum of the others.
+
+    ``floating`` is the mean where the exact sums don't cover all values or overflowed.
+    """
     # A sum over no rows is 0; a null over some rows is an overflow and must stay null.
     zero = F.lit(0).cast(EXACT_SUM_TYPE)
-    sum_of = lambda part: F.when(F.count(part) == 0, zero).otherwise(F.try_sum(part).try_cast(EXACT_SUM_TYPE))
-    total = F.try_add(F.try_divide(sum_of(cents), F.lit(100)), sum_of(rest))
-    exact = F.try_divide(total, n_val).cast("double")
-    return F.when(n_val == 0, F.lit(None).cast("double")).when((n_exact == n_val) & exact.isNotNull(), exact).otherwise(F.avg(v))
+    sum_of = lambda count, total: F.when(count == 0, zero).otherwise(total.try_cast(EXACT_SUM_TYPE))
+    total = F.try_add(F.try_divide(sum_of(n_cents, cents), F.lit(100)), sum_of(n_rest, rest))
+    exact = F.try_divide(total, n).cast("double")
+    return F.when(n == 0, F.lit(None).cast("double")).when((n_cents + n_rest == n) & exact.isNotNull(), exact).otherwise(floating)
 
 
 def round_half_even(value: str | Column, digits: int = 2) -> Column:

@@ -6,11 +6,10 @@ monitor  : the tick folder read as a stream -> window report and alert CSV
 read back: alerts and reports are read from the files the stream wrote
 
 Every job writes under a fresh folder in the session's shared checkpoint
-directory.  The tick files are written by one parallel job, so their
-modification times do not follow tick order; the monitor therefore reads a
-replayed folder as one backfill batch, which gives the same windows and
-alerts, because a replay holds no late rows and its markers drain every
-window.
+directory.  The monitor reads a replay in tick order.  One of at most 60 ticks is written
+file by file and read one file per micro-batch.  A longer one is written in parts of
+consecutive ticks, each in parallel, and read one part per micro-batch, so that
+its state holds the windows of one part at a time.
 """
 
 from __future__ import annotations
@@ -84,12 +83,29 @@ def readings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _profile(intake_prepared(spark, data_dir))
 
 
-def write_replay(spark: SparkSession, prepared_csv: str, *, max_ticks: int | None = settings.MAX_TICKS) -> str:
-    """Tick files of the prepared readings, then the markers, in a new folder."""
+# Ticks of a long replay that the monitor reads in one micro-batch.
+PART_TICKS = 1000
+
+
+def write_replay(
+    spark: SparkSession, prepared_csv: str, *, max_ticks: int | None = settings.MAX_TICKS, folder: str | None = None, part_ticks: int | None = None
+) -> str:
+    """Tick files of the prepared readings, then the markers, in a new folder.
+
+    A replay with ``max_ticks`` is published tick by tick.  Otherwise all files are written
+    at once, or with ``part_ticks`` in parts of so many ticks, one after another.
+    """
     prepared = files.read_readings_csv(spark, prepared_csv)
     series = tick_series(prepared, max_ticks=max_ticks, dealt_to=settings.POOL_SIZE)
-    folder = work_dir(spark, "ticks")
-    files.write_tick_files(series, folder)
+    folder = folder or work_dir(spark, "ticks")
+    if max_ticks is None and part_ticks:
+        path = work_dir(spark, "tick-series")
+        series.withColumn("part", F.floor(F.col("tick") / F.lit(part_ticks)).cast("int")).write.partitionBy("part").parquet(path)
+        series = spark.read.parquet(path)
+        for row in series.select("part").distinct().orderBy("part").collect():
+            files.write_tick_files(series.where(F.col("part") == row["part"]), folder)
+    else:
+        files.write_tick_files(series, folder, in_order=max_ticks is not None)
     files.write_tick_files(series_markers(series), folder)
     return folder
 
@@ -111,10 +127,11 @@ def monitor_replay(
 ) -> tuple[MonitorRun, MonitorSettings]:
     """Prepare -> replay -> stream monitor; returns where the run wrote."""
     csv = write_prepared(spark, prepared)
-    ticks = write_replay(spark, csv, max_ticks=max_ticks)
-    # A replay holds one reading per bed and tick; a few state partitions per
-    # core keep its micro-batches short.
-    cfg = MonitorSettings(threshold=threshold, state_partitions=spark.sparkContext.defaultParallelism)
+    ticks = write_replay(spark, csv, max_ticks=max_ticks, part_ticks=PART_TICKS)
+    # A tick has one reading per bed, so a short replay's batches are short with little state to save.
+    short = {"max_files_per_trigger": 1, "state_partitions": 1}
+    long = {"max_files_per_trigger": PART_TICKS, "state_partitions": spark.sparkContext.defaultParallelism}
+    cfg = MonitorSettings(threshold=threshold, **(long if max_ticks is None else short))
     return run_monitor(spark, ticks, work_dir(spark, "monitor"), cfg), cfg
 
 

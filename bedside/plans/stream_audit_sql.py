@@ -95,3 +95,11 @@ SELECT b.*, (SELECT count(*) FROM ({LATE_ROWS}) d
                AND epoch_us(d.event_time) < epoch_us(b.curr_window_start) + 120000000) AS late_rows
 FROM b
 """
+
+# Windows that end less than the watermark's delay before the latest reading, and their alerts.
+OPEN_WINDOWS = f"""
+SELECT w.patient_id, w.window_start, w.avg_hr, w.n, a.curr_window_start IS NOT NULL AS unseen_alert
+FROM ({STREAM_WINDOWS}) w
+LEFT JOIN ({STREAM_ALERTS}) a ON a.patient_id IS NOT DISTINCT FROM w.patient_id AND a.curr_window_start = w.window_start
+WHERE w.window_end > (SELECT max(event_time) FROM vital_readings) - INTERVAL 4 MINUTE
+"""

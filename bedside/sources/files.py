@@ -20,6 +20,7 @@ from bedside.sources.lines import decode_lines
 
 READINGS_CSV_SCHEMA = "seq BIGINT, patient_id INT, heart_rate DOUBLE"
 TICK_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssxxx"
+LANDED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 ALERT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 
@@ -40,7 +41,7 @@ def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_tick_files(
-    series: DataFrame, path: str, *, key: str = settings.KEY, mode: str = "append", ticks_per_file: int = 1
+    series: DataFrame, path: str, *, key: str = settings.KEY, mode: str = "append", ticks_per_file: int = 1, in_order: bool = False
 ) -> None:
     """One NDJSON file per tick, named by the tick, rows ascending by key.
 
@@ -49,6 +50,9 @@ def write_tick_files(
     key.  A replay of billions of readings would otherwise write one small
     file per 30 readings; a replay has no late rows, so the monitor's windows
     and alerts are the same either way.
+
+    With ``in_order`` one task writes the files one after another, so that a stream,
+    which goes by their modification times, reads them tick by tick; for short replays.
     """
     rows = series.select(key, settings.VALUE, "event_time", "tick")
     if ticks_per_file > 1:
@@ -57,7 +61,7 @@ def write_tick_files(
         out = rows.repartition("_file").sortWithinPartitions("_file", "tick", key).drop("tick")
         out = out.withColumnRenamed("_file", "tick")
     else:
-        out = rows.repartition("tick").sortWithinPartitions("tick", key)
+        out = (rows.repartition(1) if in_order else rows.repartition("tick")).sortWithinPartitions("tick", key)
     (
         out.write.mode(mode)
         .partitionBy("tick")
@@ -113,5 +117,5 @@ def read_alerts_csv(
 def land_delivery(rows: DataFrame, folder: str, name: str) -> str:
     """Land one delivery of rows as NDJSON files in ``folder/name`` for the monitor to pick up."""
     path = f"{folder}/{name}"
-    rows.write.mode("errorifexists").option("timestampFormat", TICK_TIME_FORMAT).json(path)
+    rows.write.mode("errorifexists").option("timestampFormat", LANDED_TIME_FORMAT).json(path)
     return path

@@ -12,7 +12,8 @@ Plan of the streaming query:
    of the first one's ``window_time``: it keeps each key's recent breaches in
    checkpointed state and emits, for every finalised window, how many of the
    last ``consecutive`` windows breached.  This is the breach memory; it is
-   evicted by the same watermark and survives restarts with the checkpoint;
+   evicted by the same watermark and survives restarts with the checkpoint
+   (``bedside.streaming.saved_state`` reads it);
 5. ``foreachBatch`` writes the batch's finalised windows under
    ``report/batch_id=<id>`` and its alerts under ``alerts/batch_id=<id>`` as
    headed CSV, each replacing what a replayed batch wrote before, so every
@@ -26,7 +27,7 @@ import datetime as _dt
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -61,6 +62,13 @@ class MonitorSettings:
     # Partitions of the checkpointed state, fixed when a checkpoint is first
     # created; None keeps the session's spark.sql.shuffle.partitions.
     state_partitions: int | None = None
+    # Time at which a row arrived, as an SQL expression; a live folder has it in
+    # "_metadata.file_modification_time".  A reading dated after its arrival comes
+    # from a clock that runs ahead.  It is set aside, as it would move the
+    # watermark, and with it every other key's readings would be late.
+    arrival: str | None = None
+    # Boolean column by which a landing log marks the rows that came too late.
+    late: str | None = None
 
     @property
     def key_type(self) -> str:
@@ -71,12 +79,17 @@ class MonitorSettings:
 
 @dataclasses.dataclass
 class MonitorRun:
-    """Where a run wrote, how many micro-batches it had and, once drained, how many rows came too late."""
+    """Where a run wrote, and how many micro-batches it had.
+
+    ``read`` counts the readings with a usable time in each micro-batch, and
+    ``late_rows``, once the run is drained, those that came too late.
+    """
 
     report_dir: str
     alerts_dir: str
     checkpoint_dir: str
     batches: int = 0
+    read: dict[int, int] = dataclasses.field(default_factory=dict)
     late_rows: int | None = None
 
 
@@ -90,12 +103,28 @@ def read_landed(spark: SparkSession, source_dir: str, cfg: MonitorSettings) -> D
     return reader.schema(cfg.schema).json(source_dir)
 
 
+def runs_ahead(cfg: MonitorSettings) -> Column:
+    """Whether a reading is dated after its arrival."""
+    return F.coalesce(F.col(cfg.time) > F.expr(cfg.arrival), F.lit(False)) if cfg.arrival else F.lit(False)
+
+
+def usable_readings(readings: DataFrame, cfg: MonitorSettings) -> DataFrame:
+    """Readings without those set aside; a stream counts what it reads while it runs."""
+    dated = F.col(cfg.time).isNotNull() & ~runs_ahead(cfg)
+    if readings.isStreaming:
+        readings = readings.observe("readings", F.count_if(dated).alias("dated"))
+    if cfg.arrival:
+        readings = readings.where(~runs_ahead(cfg))
+    return readings.where(~F.col(cfg.late)) if cfg.late else readings
+
+
 def finalised_windows(readings: DataFrame, cfg: MonitorSettings) -> DataFrame:
     """Every finalised window with its breach flag and the alert decision.
 
     Works on streams (with the watermark) and on tables alike.
     """
     wm = duration_micros(cfg.window)
+    readings = usable_readings(readings, cfg)
     stamped = readings.withWatermark(cfg.time, spark_interval(cfg.delay)) if readings.isStreaming else readings
     windows = window_stats(
         stamped,
@@ -142,7 +171,7 @@ def batch_writer(run: MonitorRun, cfg: MonitorSettings, also: Callable[[DataFram
         try:
             if batch.isEmpty():
                 return
-            report = batch.select(cfg.key, "window_start", "window_end", cfg.avg_col, "n")
+            report = batch.select(cfg.key, "window_start", "window_end", cfg.avg_col, "n", "is_alert")
             report.write.mode("overwrite").parquet(f"{run.report_dir}/batch_id={batch_id}")
             alerts = batch.where("is_alert").select(
                 cfg.key,
@@ -168,21 +197,29 @@ def batch_writer(run: MonitorRun, cfg: MonitorSettings, also: Callable[[DataFram
 def start_with_partitions(spark: SparkSession, writer, partitions: int | None):
     """Start a streaming query whose new state uses ``partitions`` partitions.
 
-    The setting a query reads when it starts is applied for the start only
-    and the session's own value is put back afterwards.
+    The settings a query reads when it starts are applied for the start only
+    and the session's own values are put back afterwards.
     """
-    if not partitions:
-        return writer.start()
-    name = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, str(int(partitions)))
+    wanted = {"spark.sql.streaming.numRecentProgressUpdates": "100000"}
+    if partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(int(partitions))
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         return writer.start()
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def readings_by_batch(query) -> dict[int, int]:
+    """Readings with a usable time that each micro-batch of ``query`` read."""
+    observed = {p["batchId"]: p["observedMetrics"].get("readings") for p in query.recentProgress}
+    return {batch: row["dated"] for batch, row in observed.items() if row is not None}
 
 
 def run_monitor(
@@ -214,23 +251,38 @@ def run_monitor(
     )
     query = start_with_partitions(spark, writer, cfg.state_partitions)
     query.awaitTermination()
+    run.read = readings_by_batch(query)
+    if cfg.arrival:
+        start_set_aside(spark, source_dir, out_dir, cfg).awaitTermination()
     return run
 
 
-def count_late_rows(spark: SparkSession, run: MonitorRun, landed: DataFrame, cfg: MonitorSettings = MonitorSettings()) -> int:
-    """Rows of ``landed`` that came too late for their window, once the stream is drained.
+def count_late_rows(spark: SparkSession, run: MonitorRun, cfg: MonitorSettings = MonitorSettings(), *, markers: int = 0) -> int:
+    """Readings that came too late for their window, once the stream is drained.
 
-    ``landed`` holds the real readings, without end markers.  Every one with a
-    time is then in a reported window or was dropped.
+    Every reading with a usable time is then in a reported window or was dropped,
+    but for the last ``markers``, whose windows stay open.
     """
     in_time = read_report(spark, run, cfg).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    return landed.where(F.col(cfg.time).isNotNull()).count() - in_time
+    return sum(run.read.values()) - markers - in_time
+
+
+def start_set_aside(spark: SparkSession, source_dir: str, out_dir: str, cfg: MonitorSettings, *, trigger: dict | None = None):
+    """Store the readings whose clock runs ahead, with their arrival, under ``out_dir/set_aside``.
+
+    A stream of its own reads the watched folder and remembers in its
+    checkpoint what it has stored, so each reading is stored once.
+    """
+    rows = read_landed(spark, source_dir, cfg).where(runs_ahead(cfg))
+    rows = rows.select(cfg.key, cfg.value, cfg.time, F.expr(cfg.arrival).alias("arrived_at"))
+    writer = rows.writeStream.format("parquet").option("path", f"{out_dir}/set_aside")
+    return writer.option("checkpointLocation", f"{out_dir}/set_aside_checkpoint").trigger(**(trigger or {"availableNow": True})).start()
 
 
 def monitor_deliveries(
     spark: SparkSession,
-    deliveries: list[DataFrame],
-    markers: DataFrame,
+    deliveries: list[DataFrame | list[DataFrame]],
+    markers: DataFrame | None,
     cfg: MonitorSettings = MonitorSettings(),
     *,
     also: Callable[[DataFrame, int], None] | None = None,
@@ -239,20 +291,33 @@ def monitor_deliveries(
 
     Every delivery is landed in a new watched folder and read by its own run;
     all runs share one checkpoint, as when a monitor is stopped and started
-    again.  After the markers every real window is reported.  The number of
-    late rows is kept in the returned run and stored beside the report.
+    again.  A delivery may be a list of parts in the order of their arrival, which its
+    run reads one after another, so that the windows of one part at a time are
+    open.  After the markers every real window is reported.  The number of
+    late rows is kept in the returned run and stored beside the report.  Without
+    markers the monitor stops with its last windows open, and late rows aren't counted.
     """
     root = work_dir(spark, "monitor")
     inbox = f"{root}/inbox"
-    landed = []
-    batches = 0
-    for number, rows in enumerate([*deliveries, markers]):
-        landed.append(land_delivery(rows.select(cfg.key, cfg.value, cfg.time), inbox, f"delivery-{number:03d}"))
+    columns = [f.name for f in spark.createDataFrame([], cfg.schema).schema]
+    files = spark.sparkContext.defaultParallelism
+    batches, read = 0, {}
+    for number, delivery in enumerate(deliveries):
+        parts = delivery if isinstance(delivery, list) else [delivery]
+        for part, rows in enumerate(parts):
+            rows = rows.select(*columns)
+            land_delivery(rows.repartition(files) if len(parts) > 1 else rows, inbox, f"delivery-{number:03d}-{part:05d}")
+        own = dataclasses.replace(cfg, max_files_per_trigger=files) if len(parts) > 1 else cfg
+        run = run_monitor(spark, inbox, f"{root}/out", own, also=also)
+        batches, read = batches + run.batches, read | run.read
+    if markers is not None:
+        land_delivery(markers.select(cfg.key, cfg.value, cfg.time, *[F.lit(False).alias(c) for c in [cfg.late] if c]), inbox, "end-markers")
         run = run_monitor(spark, inbox, f"{root}/out", cfg, also=also)
         batches += run.batches
-    run.batches = batches
-    run.late_rows = count_late_rows(spark, run, spark.read.schema(cfg.schema).json(landed[:-1]), cfg)
-    spark.range(1).select(F.lit(run.late_rows).cast("bigint").alias("late_rows")).write.parquet(f"{root}/out/late_rows")
+    run.batches, run.read = batches, read
+    if markers is not None:
+        run.late_rows = count_late_rows(spark, run, cfg)
+        spark.range(1).select(F.lit(run.late_rows).cast("bigint").alias("late_rows")).write.parquet(f"{root}/out/late_rows")
     return run
 
 
@@ -320,9 +385,10 @@ def drain(query, source_dir: str, markers: DataFrame, cfg: MonitorSettings = Mon
         wait_for_watermark(query, marker_us - duration_micros(cfg.delay))
 
 
-def read_report(spark: SparkSession, run: MonitorRun, cfg: MonitorSettings = MonitorSettings()) -> DataFrame:
-    """All windows the run reported, with their ``batch_id``."""
+def read_report(spark: SparkSession, run: MonitorRun, cfg: MonitorSettings = MonitorSettings(), *, alerts: bool = False) -> DataFrame:
+    """All windows the run reported, with their ``batch_id``; ``alerts`` adds whether each raised one."""
     schema = f"{cfg.key} {cfg.key_type}, window_start TIMESTAMP, window_end TIMESTAMP, {cfg.avg_col} DOUBLE, n BIGINT"
+    schema += ", is_alert BOOLEAN" * alerts
     try:
         return spark.read.schema(schema).parquet(run.report_dir)
     except AnalysisException as exc:  # no batch was ever reported

@@ -7,6 +7,7 @@ import pytest
 from bedside.plans import replay_jobs as rj
 from bedside.plans import replay_jobs_sql as sql
 from bedside.plans import vitals_sql
+from bedside.streaming.monitor import count_late_rows
 from tests.conftest import assert_same_rows, data_dir, duck, spark_rows
 
 FAST = [
@@ -174,3 +175,19 @@ def test_grouped_tick_files_give_the_same_alerts(spark):
         run = run_monitor(spark, folder, work_dir(spark, "monitor"), cfg)
         results.append({tuple(r) for r in read_alerts(spark, run, cfg).collect()})
     assert results[0] == results[1]
+
+
+def test_short_replay_is_read_tick_by_tick(spark):
+    """60 ticks and the markers make 61 micro-batches, each later than the one before."""
+    run, cfg = rj.monitor_replay(spark, rj.intake_prepared(spark, data_dir("sf0.01")), max_ticks=60)
+    ticks = [n for n in run.read.values() if n]
+    assert len(ticks) == 61 and len(set(ticks)) == 1
+    assert count_late_rows(spark, run, cfg, markers=ticks[-1]) == 0
+
+
+def test_long_replay_is_read_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(rj, "PART_TICKS", 40)
+    prepared = rj.intake_prepared(spark, data_dir("sf0.01")).where("seq < 3000")
+    run, cfg = rj.monitor_replay(spark, prepared, max_ticks=None)
+    assert [n for n in run.read.values() if n] == [1200, 1200, 630]
+    assert count_late_rows(spark, run, cfg, markers=30) == 0
