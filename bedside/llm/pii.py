@@ -47,14 +47,33 @@ class Kind:
     base: float
 
 
-EMAIL = Kind("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", "mail|contact|write|kontakt|correo", 0.9)
+EMAIL = Kind("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", "e?mail|contact|write|kontakt|correo", 0.9)
 IP = Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", "ip|address|host|server|adresse", 0.6)
 CARD = Kind("card", r"[0-9](?:[\x20-]?[0-9])++", r"[0-9](?:[\x20-]?[0-9]){13}", "card|visa|credit|karte|carte|tarjeta", 0.7)
 PHONE = Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", "phone|call|tel|mobile|fax", 0.7)
 IBAN = Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_ACCOUNTS})(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", "iban|bank|account|konto|compte|cuenta", 0.8)
 
+# The plain patterns take all digits that follow or go before, such as an expiry date or a
+# year, and then fail their check.  These two know where the groups of a number end.
+CARD_NUMBER = Kind(
+    "card_number",
+    r"(?<![0-9])(?:[2-6][0-9]{3}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|3[47][0-9]{2}([\x20-]?)[0-9]{6}\2[0-9]{5})(?![0-9])",
+    CARD.needs,
+    CARD.context,
+    0.7,
+)
+PHONE_NUMBER = Kind(
+    "phone_number",
+    r"\+[0-9]{1,3}[\x20.-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[\x20.-]?[0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![0-9])",
+    PHONE.needs,
+    PHONE.context,
+    0.6,
+)
+
 #: In the order in which spans with the same start are listed.
-KINDS = (EMAIL, IP, CARD, PHONE, IBAN)
+KINDS = (EMAIL, IP, CARD, PHONE, IBAN, CARD_NUMBER, PHONE_NUMBER)
+#: Kinds that are left out where a span of another kind has the same place.
+_WITHIN = {CARD_NUMBER: CARD, PHONE_NUMBER: PHONE}
 BASE_KINDS = (EMAIL, IP, CARD, PHONE)
 
 
@@ -84,7 +103,9 @@ def confirmed(kind: Kind, match: Column) -> Column:
         return match.rlike(rf"^{_PART}\.{_PART}\.{_PART}\.{_PART}$")
     if kind.name == "card":
         return F.when(F.length(match) < 14, False).otherwise(F.length(_digits(match)).between(14, 19) & _luhn(_digits(match)))
-    if kind.name == "phone":
+    if kind.name == "card_number":
+        return _luhn(_digits(match))
+    if kind.name.startswith("phone"):
         return F.length(_digits(match)).between(10, 15)
     if kind.name == "iban":
         return _mod97(match)
@@ -101,7 +122,7 @@ def _spans(text: Column, found: Column, kind: Kind) -> Column:
     def step(acc: Column, pair: Column) -> Column:
         start = acc["at"] + F.length(pair["p"])
         end = start + F.coalesce(F.length(pair["m"]), F.lit(0))
-        near = F.lower(F.right(pair["p"], F.lit(40))).rlike(kind.context)
+        near = F.lower(F.right(pair["p"], F.lit(40))).rlike(rf"\b(?:{kind.context})\b")
         span = F.struct(
             start.alias("start"),
             F.lit(KINDS.index(kind)).alias("rank"),
@@ -129,8 +150,11 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "pii_spa
     none = F.array().cast("array<string>")
     matches = {names[k]: F.when(source.rlike(k.needs), F.regexp_extract_all(source, F.lit(k.pattern), F.lit(0))).otherwise(none) for k in KINDS}
     found = docs.withColumns(matches)
-    spans = [_spans(source, F.col(names[k]), k) for k in KINDS]
-    return found.withColumn(into, F.array_sort(F.concat(*spans))).drop(*names.values())
+    places = {k: f"_{into}_{k.name}_places" for k in KINDS}
+    found = found.withColumns({places[k]: _spans(source, F.col(names[k]), k) for k in KINDS})
+    apart = lambda k, other: F.filter(places[k], lambda s: ~F.exists(places[other], lambda o: (o["start"] <= s["start"]) & (s["end"] <= o["end"])))
+    spans = [apart(k, _WITHIN[k]) if k in _WITHIN else F.col(places[k]) for k in KINDS]
+    return found.withColumn(into, F.array_sort(F.concat(*spans))).drop(*names.values(), *places.values())
 
 
 def render_spans(spans: Column) -> Column:
@@ -145,9 +169,9 @@ def redact_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     another kind's digits first.  A null text stays null, every row and every
     other column stays as it is.
     """
-    for kind in (EMAIL, IBAN, PHONE, CARD, IP):
+    for kind in (EMAIL, IBAN, PHONE, PHONE_NUMBER, CARD, CARD_NUMBER, IP):
         found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-        mark = F.lit(f"[{kind.name.upper()}]")
+        mark = F.lit(f"[{kind.name.split('_')[0].upper()}]")
         put = F.transform(found, lambda m: F.when(confirmed(kind, m), mark).otherwise(m))
         parts = F.zip_with(F.split(text, kind.pattern, -1), put, lambda p, m: F.array(p, F.coalesce(m, F.lit(""))))
         docs = docs.withColumn(text, F.when(F.col(text).rlike(kind.needs), F.array_join(F.flatten(parts), "")).otherwise(F.col(text)))

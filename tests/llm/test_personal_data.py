@@ -60,7 +60,7 @@ def test_same_spans_as_plain_patterns(spark):
     texts = [*ODD, *MADE_UP, *noisy()]
     rows = pii.find_personal_data(documents(spark, texts)).select("doc_id", "pii_spans").collect()
     for row in rows:
-        got = [tuple(s)[:4] for s in row["pii_spans"] if s["kind"] != "iban"]
+        got = [tuple(s)[:4] for s in row["pii_spans"] if s["kind"] in PLAIN]
         assert got == expected(texts[row["doc_id"]]), texts[row["doc_id"]]
 
 
@@ -96,3 +96,20 @@ def test_redaction_leaves_other_text(spark):
     assert got[6 - 1]["text"].startswith("card [CARD] or 4111-1111-1111-1112")
     assert got[6]["text"] == "call [PHONE], [PHONE] é \U0001F600 [PHONE]"
     assert pii.redact_personal_data(docs).columns == docs.columns
+
+
+def test_numbers_with_digits_beside_them(spark):
+    """Invented numbers next to dates and counts, which the plain patterns take for one number."""
+    texts = {
+        "pay 4111 1111 1111 1111 12/27": "pay [CARD] 12/27",
+        "order 2 4111 1111 1111 1111": "order 2 [CARD]",
+        "+1 555 010 9999 2024-01-05": "[PHONE] 2024-01-05",
+        "4111 1111 1111 1112 12/27": "4111 1111 1111 1112 12/27",
+        "card 4111-1111-1111-1111": "card [CARD]",
+    }
+    docs = documents(spark, list(texts))
+    assert [r["text"] for r in pii.redact_personal_data(docs).orderBy("doc_id").collect()] == list(texts.values())
+    found = pii.find_personal_data(docs).orderBy("doc_id").collect()
+    assert [[s["kind"] for s in r["pii_spans"]] for r in found] == [["card_number"], ["card_number"], ["phone_number"], [], ["card"]]
+    ships, hosts = pii.find_personal_data(documents(spark, ["ship 10.0.0.1", "ip 10.0.0.1"])).orderBy("doc_id").collect()
+    assert ships["pii_spans"][0]["score"] < hosts["pii_spans"][0]["score"]
