@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedside.llm.components import connected_components
+from bedside.llm.id_filter import may_have
 from bedside.llm.substrings import SubstringHasher
 from bedside.session import materialize
 
@@ -175,7 +176,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("family", "id", (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("tile"), (F.col("own") > F.col("other")).cast("int").alias("side"))
     )
-    dealt = rows.join(tiles, "id").repartition("family", "tile").sortWithinPartitions("family", "tile")
+    candidates = may_have(rows, ["id"], family).where("_may_have").drop("_may_have")
+    dealt = candidates.join(tiles, "id").repartition("family", "tile").sortWithinPartitions("family", "tile")
     links = materialize(dealt.mapInArrow(_link_tiles, "a long, b long"), "text-links")
     found = connected_components(links)
 
@@ -186,6 +188,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, with all their columns."""
-    dropped = near_duplicates(docs, key, text).where("not kept").select(F.col(key).alias("_dropped"))
-    return docs.join(materialize(dropped, "dropped"), F.col(key) == F.col("_dropped"), "left_anti")
+    """The rows that ``near_duplicates`` keeps, with all their columns; one of those that share key and text."""
+    found = materialize(near_duplicates(docs, key, text).select(F.col(key).alias("_near_id"), "kept"), "near-duplicates")
+    dropped = found.where("not kept").select("_near_id")
+    repeated = found.where("kept and _near_id is not null").groupBy("_near_id").count().where("count > 1").select("_near_id")
+    marked = may_have(docs.withColumn("_near_id", F.col(key).cast("long")), ["_near_id"], dropped.union(repeated))
+    concerned = F.col("_may_have") & F.col("_near_id").isNotNull()
+    # Hardly any but repeated rows are left here, so few texts are compared.
+    kept = marked.where(concerned).join(dropped, "_near_id", "left_anti").dropDuplicates(["_near_id", text])
+    return marked.where(~concerned).select(*docs.columns).union(kept.select(*docs.columns))

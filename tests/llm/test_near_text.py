@@ -72,5 +72,6 @@ def test_one_document_of_each_group_stays(spark):
     kept = near_text.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3, 4]
     assert near_text.near_duplicates(docs.limit(0)).count() == 0
+    assert sorted(r["doc_id"] for r in near_text.drop_near_duplicates(docs.union(docs)).collect()) == [0, 2, 3, 4]
     nameless = near_text.near_duplicates(docs.withColumn("doc_id", F.lit(None).cast("long"))).collect()
     assert len(nameless) == 5 and all(r["kept"] for r in nameless)
