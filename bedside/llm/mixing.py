@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bedside.llm.id_filter import may_have
 from bedside.session import materialize
 
 #: Words are maximal runs of characters other than space, tab, line and page breaks.
@@ -154,9 +155,19 @@ def mix_sources(
 
 
 def take_copies(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", **settings) -> DataFrame:
-    """The rows of ``docs`` as often as ``mix_sources`` gives them copies, with the same columns."""
-    copies = mix_sources(docs, key=key, source=source, text=text, **settings).where("copies > 0")
-    copies = copies.select(F.col(key).alias("_mix_key"), F.col(source).alias("_mix_source"), F.col("copies").alias("_mix_copies"))
-    same = F.col(key).eqNullSafe(F.col("_mix_key")) & F.col(source).eqNullSafe(F.col("_mix_source"))
-    repeated = docs.join(materialize(copies, "mix-copies"), same).withColumn("_mix_nth", F.explode(F.sequence(F.lit(1), "_mix_copies")))
+    """The rows of ``docs`` as often as ``mix_sources`` gives them copies, with the same columns.
+
+    Most documents of a source get the same number of copies, which its name tells; only
+    the others' texts are joined with their own number.
+    """
+    mixed = mix_sources(docs, key=key, source=source, text=text, **settings).select(key, source, F.col("copies").alias("_mix_copies"))
+    mixed = materialize(mixed, "mix-copies")
+    usual = materialize(mixed.groupBy(F.col(source).alias("_mix_source")).agg(F.mode("_mix_copies").alias("_mix_copies")), "mix-usual")
+    same = lambda name, other: F.col(name).eqNullSafe(F.col(other))
+    others = mixed.join(usual.withColumnRenamed("_mix_copies", "_mix_usual"), same(source, "_mix_source")).where("_mix_copies != _mix_usual")
+    marked = may_have(docs, [key, source], others.select(key, source))
+    named = mixed.withColumnsRenamed({key: "_mix_key", source: "_mix_source"})
+    taken = marked.where("not _may_have").join(usual, same(source, "_mix_source")).select(*docs.columns, "_mix_copies")
+    taken = taken.union(marked.where("_may_have").join(named, same(key, "_mix_key") & same(source, "_mix_source")).select(*docs.columns, "_mix_copies"))
+    repeated = taken.where("_mix_copies > 0").withColumn("_mix_nth", F.explode(F.sequence(F.lit(1), "_mix_copies")))
     return repeated.select(*docs.columns)

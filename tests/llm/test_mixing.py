@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from bedside.llm.mixing import mix_sources, source_targets
+from bedside.llm.mixing import mix_sources, source_targets, take_copies
 from tests.llm.rows import documents, prose
 
 
@@ -54,3 +54,13 @@ def test_rows_with_one_key_are_one_unit(spark):
     got = mix_sources(docs).collect()
     assert len(got) == 1 and (got[0]["n_rows"], got[0]["size"], got[0]["copies"]) == (40, 200, 1)
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_rows_are_repeated_as_often_as_they_have_copies(spark):
+    docs = documents(spark, [prose(i, 3 + i % 40) for i in range(400)] + [None, ""], [["a", "b", None, "c", "a"][i % 5] for i in range(402)])
+    copies = {r["doc_id"]: r["copies"] for r in mix_sources(docs).collect() if r["copies"]}
+    assert len(set(copies.values())) > 1
+    taken = take_copies(docs)
+    assert taken.columns == docs.columns
+    assert {r["doc_id"]: r["count"] for r in taken.groupBy("doc_id").count().collect()} == copies
+    assert taken.distinct().count() == len(copies) and take_copies(docs.limit(0)).count() == 0
