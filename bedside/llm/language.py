@@ -100,20 +100,21 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     Columns already named like the two new ones are replaced, others kept.
     """
     docs = docs.drop(into, score)
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain arrays, which workers can read without this package.
+    sent = docs.sparkSession.sparkContext.broadcast((model.languages, model.log_prob, model.log_prior))
     at = docs.columns.index(text)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = sent.value
+        languages, log_prob, log_prior = sent.value
         for batch in batches:
             langs, scores = [], []
             for value in batch.column(at):
-                total, letters = m.log_prior.copy(), False
-                for found in _pieces(value.as_py() or "") if m.languages else ():
+                total, letters = log_prior.copy(), False
+                for found in _pieces(value.as_py() or "") if languages else ():
                     letters |= len(found) > 0
-                    total += m.log_prob[found].sum(axis=0, dtype=np.float64)
+                    total += log_prob[found].sum(axis=0, dtype=np.float64)
                 best = int(total.argmax()) if letters else -1
-                langs.append(m.languages[best] if letters else UNKNOWN)
+                langs.append(languages[best] if letters else UNKNOWN)
                 scores.append(float(1 / np.exp(total - total[best]).sum()) if letters else 0.0)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64())], [*batch.schema.names, into, score])
 
