@@ -15,6 +15,7 @@ which at first is a best-fit one.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -28,11 +29,15 @@ from bedside.session import materialize
 
 Filling = tuple[tuple[int, int], ...]  # (length, pieces of it), longest first
 
-_CACHE = 400_000
+_CACHE = 1_000_000  # words, in about 250 MB
 _TRIES = 500
 _TRIES_PER_LENGTH = 4  # a complete plan takes one or two fillings for each length
 
 
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     """Token ids of whole texts by a word-level BPE file, as little-endian uint32 bytes.
 
@@ -59,7 +64,7 @@ class WordEncoder:
         ids = self._parts.get(part)
         if ids is None:
             shown = part.encode().decode("latin-1").translate(self._shown)
-            ids = np.array([t.id for t in self._tokenizer.model.tokenize(shown)], "<u4").tobytes()
+            ids = _as_bytes([t.id for t in self._tokenizer.model.tokenize(shown)])
             if len(self._parts) >= _CACHE:
                 self._parts.clear()
             self._parts[part] = ids
@@ -70,7 +75,7 @@ class WordEncoder:
         if self._SIMPLE.fullmatch(text) and "<|" not in text:
             ids = b"".join(map(self._part, self._PARTS.findall(text.lower())))
         else:
-            ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self._words) >= _CACHE:
             self._words.clear()
         self._words[word] = ids
@@ -171,12 +176,11 @@ def plan_sequences(counts: dict[int, int], capacity: int, tries: int | None = No
     def open_next() -> Iterator[Filling]:
         longest = max(left)
         left[longest] -= 1
-        options = [((longest, 1), f) for f in ()]
         found = _fillings(left, capacity - longest, (used - 1) * capacity - total - wasted)
         first = next(found, None)
         left[longest] += 1
         if first is None:
-            return iter(options)
+            return iter(())
 
         def merged() -> Iterator[Filling]:
             filling = first
