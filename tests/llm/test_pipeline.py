@@ -33,3 +33,11 @@ def test_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
     assert docs.count() == 0
+
+
+def test_texts_without_language_or_size(spark):
+    """Made-up rows: none has a language, so only the text tells which have a letter."""
+    docs = spark.createDataFrame([(0, "12 34"), (1, "été"), (2, None), (3, "call 5")], "doc_id long, text string")
+    known = corpus_pipeline.keep_known_languages(spark, docs.selectExpr("*", "cast(null as string) lang"), "")
+    assert sorted(r["doc_id"] for r in known.collect()) == [1, 3]
+    assert corpus_pipeline.redact(spark, docs, "").columns == docs.columns
