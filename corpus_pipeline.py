@@ -20,7 +20,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Drop documents without a letter, and put the predicted language where none is given."""
     model = language.fit_language_model(docs)
     found = language.predict_language(docs, model, into="_lang", score="_score")
-    known = found.where(F.col("_lang") != language.UNKNOWN) if model.languages else found
+    # A model without languages can't tell which texts have a letter.
+    known = found.where(F.col("_lang") != language.UNKNOWN) if model.languages else found.where(F.col("text").rlike(r"\p{L}"))
     return known.withColumn("lang", F.coalesce("lang", F.nullif("_lang", F.lit(language.UNKNOWN)))).select(*docs.columns)
 
 
@@ -31,7 +32,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind; every document stays."""
-    return pii.redact_personal_data(docs).withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text").cast("long")))
+    redacted = pii.redact_personal_data(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text").cast("long")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
