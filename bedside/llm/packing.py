@@ -29,7 +29,7 @@ from bedside.session import materialize
 
 Filling = tuple[tuple[int, int], ...]  # (length, pieces of it), longest first
 
-_CACHE = 1_000_000  # words, in about 250 MB
+_CACHE = 600_000  # words, in about 200 MB
 _TRIES = 500
 _TRIES_PER_LENGTH = 4  # a complete plan takes one or two fillings for each length
 
