@@ -31,6 +31,7 @@ Filling = tuple[tuple[int, int], ...]  # (length, pieces of it), longest first
 
 _CACHE = 600_000  # words, in about 200 MB
 _TRIES = 500
+_LOOKS_PER_TRY = 2
 _TRIES_PER_LENGTH = 4  # a complete plan takes one or two fillings for each length
 
 
@@ -121,8 +122,12 @@ def best_fit_plan(counts: dict[int, int], capacity: int) -> list[tuple[Filling,
     return plan
 
 
-def _fillings(left: dict[int, int], room: int, waste: int) -> Iterator[Filling]:
-    """Undominated fillings of ``room`` from the pieces ``left``, from the least waste up to ``waste``."""
+def _fillings(left: dict[int, int], room: int, waste: int, looks: Iterator[int]) -> Iterator[Filling]:
+    """Undominated fillings of ``room`` from the pieces ``left``, from the least waste up to ``waste``.
+
+    Ends early when ``looks``, of which each filling looked at takes one, is used up:
+    where pieces of nearly all lengths are left, almost every filling with a gap is dominated.
+    """
     sizes = sorted((s for s, n in left.items() if n and s <= room), reverse=True)
     mask = (1 << (room + 1)) - 1
     reach = [1] * (len(sizes) + 1)  # bit k of reach[i]: sizes[i:] can fill exactly k
@@ -148,6 +153,8 @@ def _fillings(left: dict[int, int], room: int, waste: int) -> Iterator[Filling]:
     for gap in range(min(waste, room) + 1):
         if reach[0] >> (room - gap) & 1:
             for filling in exact(0, room - gap):
+                if next(looks, None) is None:
+                    return
                 used = dict(filling)
                 spare = [s for s in sizes if left[s] > used.get(s, 0)]
                 # Dominated: a spare piece fits the gap, or could take the place of a shorter one.
@@ -164,6 +171,7 @@ def plan_sequences(counts: dict[int, int], capacity: int, tries: int | None = No
     be completed.
     """
     tries = max(_TRIES, _TRIES_PER_LENGTH * len(counts)) if tries is None else tries
+    looks = iter(range(_LOOKS_PER_TRY * tries))
     best = best_fit_plan(counts, capacity)
     used = sum(t for _, t in best)
     total = sum(s * n for s, n in counts.items())
@@ -176,7 +184,7 @@ def plan_sequences(counts: dict[int, int], capacity: int, tries: int | None = No
     def open_next() -> Iterator[Filling]:
         longest = max(left)
         left[longest] -= 1
-        found = _fillings(left, capacity - longest, (used - 1) * capacity - total - wasted)
+        found = _fillings(left, capacity - longest, (used - 1) * capacity - total - wasted, looks)
         first = next(found, None)
         left[longest] += 1
         if first is None:
