@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedside.llm import fluency, language, license_scan, mixing, near_text, near_vectors, packing, pii, placement, repeated_text, top_products, whitening
+from bedside.llm.id_filter import may_have
 from bedside.session import materialize
 from bedside.sources.tables import read_table
 
@@ -34,9 +35,11 @@ def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"])
     labels = read_table(spark, data_dir, "labels", ["doc_id", "quality", "toxic"])
     trusted = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic")).where("quality = 1 and toxic = 0")
-    # Written first, so that Spark knows its size and moves the texts only if it is large.
     trusted = materialize(trusted.select("doc_id", language.is_held_out(F.col("doc_id")).alias("sets_limit")), "trusted")
-    scored = fluency.add_perplexity(docs, docs.join(trusted.where("not sets_limit"), "doc_id", "left_semi"))
+    teachers = trusted.where("not sets_limit")
+    # Only texts that may be among them are moved to find them.
+    likely = may_have(docs, ["doc_id"], teachers).where("_may_have").select(*docs.columns)
+    scored = fluency.add_perplexity(docs, likely.join(teachers, "doc_id", "left_semi"))
     judged = fluency.judge_fluency(scored.join(trusted, "doc_id", "left"), F.col("sets_limit"))
     return judged.select("doc_id", "lang", "perplexity", "most", "word_perplexity", "word_most", "kept")
 
