@@ -97,9 +97,9 @@ def alert_csv_schema(key: str = settings.KEY, key_type: str = "int", avg_col: st
 
 
 def read_alerts_csv(
-    spark: SparkSession, path: str, *, key: str = settings.KEY, key_type: str = "int", avg_col: str = settings.AVG
+    spark: SparkSession, path: str | list[str], *, key: str = settings.KEY, key_type: str = "int", avg_col: str = settings.AVG
 ) -> DataFrame:
-    """The alert log with its declared schema; a log never written reads as empty."""
+    """The alert log, in one folder or several, with its declared schema; a log never written reads as empty."""
     schema = alert_csv_schema(key, key_type, avg_col)
     try:
         return (

@@ -14,10 +14,10 @@ Plan of the streaming query:
    last ``consecutive`` windows breached.  This is the breach memory; it is
    evicted by the same watermark and survives restarts with the checkpoint
    (``bedside.streaming.saved_state`` reads it);
-5. ``foreachBatch`` writes the batch's finalised windows under
-   ``report/batch_id=<id>`` and its alerts under ``alerts/batch_id=<id>`` as
-   headed CSV, each replacing what a replayed batch wrote before, so every
-   window and alert is stored exactly once.
+5. ``foreachBatch`` writes the batch's finalised windows under ``report`` and its
+   alerts under ``alerts`` as headed CSV, and then commits both in one log
+   entry (``bedside.streaming.batch_log``), so every window and alert counts exactly
+   once and no reader sees half a batch.  Many small batches are merged in time.
 """
 
 from __future__ import annotations
@@ -30,15 +30,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from bedside import settings
 from bedside.functions.numeric import is_breach, round_half_even
 from bedside.functions.timecols import duration_micros, micros_interval, shift, spark_interval
 from bedside.operators.windows import window_stats
 from bedside.session import work_dir
-from bedside.sources.files import ALERT_TIME_FORMAT, land_delivery, read_alerts_csv
+from bedside.sources.files import alert_csv_schema, land_delivery, read_alerts_csv, write_alerts_csv
 from bedside.sources.lines import READING_SCHEMA, decode_lines
+from bedside.streaming.batch_log import BatchLog, new_folder
 
 
 @dataclasses.dataclass(frozen=True)
@@ -69,6 +69,8 @@ class MonitorSettings:
     arrival: str | None = None
     # Boolean column by which a landing log marks the rows that came too late.
     late: str | None = None
+    # Reported batches after which their small files are merged.
+    merge_every: int = 1000
 
     @property
     def key_type(self) -> str:
@@ -87,11 +89,17 @@ class MonitorRun:
 
     report_dir: str
     alerts_dir: str
+    commits_dir: str
     checkpoint_dir: str
     batches: int = 0
     read: dict[int, int] = dataclasses.field(default_factory=dict)
     late_rows: int | None = None
 
+    @classmethod
+    def under(cls, out_dir: str, checkpoint_dir: str | None = None) -> MonitorRun:
+        """A run with its folders in ``out_dir``."""
+        return cls(f"{out_dir}/report", f"{out_dir}/alerts", f"{out_dir}/commits", checkpoint_dir or f"{out_dir}/checkpoint")
+
 
 def read_landed(spark: SparkSession, source_dir: str, cfg: MonitorSettings) -> DataFrame:
     """The watched folder as a stream of readings, schema declared, never inferred."""
@@ -157,43 +165,62 @@ def finalised_windows(readings: DataFrame, cfg: MonitorSettings) -> DataFrame:
 
 
 def batch_writer(run: MonitorRun, cfg: MonitorSettings, also: Callable[[DataFrame, int], None] | None = None):
-    """``foreachBatch`` callback: report windows and alerts under the batch id.
+    """``foreachBatch`` callback: report windows and alerts, committed together.
 
     ``also`` is called with every non-empty batch and its id, to keep further
     tables from the same run.
     """
     wm = duration_micros(cfg.window)
+    log: BatchLog | None = None
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal log
+        spark = batch.sparkSession
+        log = log or BatchLog(spark, run.commits_dir)
         run.batches += 1
         # The micro-batch is computed once and reused by both writes.
         batch.persist()
         try:
-            if batch.isEmpty():
+            n_windows, n_alerts = batch.agg(F.count(F.lit(1)), F.count_if("is_alert")).first()
+            if not n_windows and batch_id not in log.recent:
                 return
-            report = batch.select(cfg.key, "window_start", "window_end", cfg.avg_col, "n", "is_alert")
-            report.write.mode("overwrite").parquet(f"{run.report_dir}/batch_id={batch_id}")
-            alerts = batch.where("is_alert").select(
-                cfg.key,
-                shift("window_start", -wm).alias("prev_window_start"),
-                F.col("window_start").alias("curr_window_start"),
-                round_half_even(cfg.avg_col, 2).alias(cfg.avg_col),
-            )
-            # Written even when empty, so that a replayed batch replaces the alerts it logged before.
-            (
-                alerts.write.mode("overwrite")
-                .option("header", True)
-                .option("timestampFormat", ALERT_TIME_FORMAT)
-                .csv(f"{run.alerts_dir}/batch_id={batch_id}")
-            )
-            if also is not None:
+            if len(log.recent) >= cfg.merge_every and batch_id > max(log.recent):
+                log.merge(_mergers(spark, run, cfg))
+            written = {}
+            if n_windows:
+                written["report"] = new_folder(str(batch_id))
+                report = batch.select(cfg.key, "window_start", "window_end", cfg.avg_col, "n", "is_alert", F.lit(batch_id).cast("int").alias("batch_id"))
+                report.write.parquet(f"{run.report_dir}/{written['report']}")
+            if n_alerts:
+                written["alerts"] = new_folder(str(batch_id))
+                alerts = batch.where("is_alert").select(
+                    cfg.key,
+                    shift("window_start", -wm).alias("prev_window_start"),
+                    F.col("window_start").alias("curr_window_start"),
+                    round_half_even(cfg.avg_col, 2).alias(cfg.avg_col),
+                )
+                write_alerts_csv(alerts, f"{run.alerts_dir}/{written['alerts']}", key=cfg.key, avg_col=cfg.avg_col)
+            if also is not None and n_windows:
                 also(batch, batch_id)
+            log.commit(batch_id, written)
         finally:
             batch.unpersist()
 
     return write
 
 
+def _mergers(spark: SparkSession, run: MonitorRun, cfg: MonitorSettings) -> dict[str, Callable[[list[str], str], None]]:
+    """How to copy several folders of the report, or of the alerts, into one."""
+
+    def report(folders: list[str], into: str) -> None:
+        spark.read.parquet(*(f"{run.report_dir}/{f}" for f in folders)).write.parquet(f"{run.report_dir}/{into}")
+
+    def alerts(folders: list[str], into: str) -> None:
+        write_alerts_csv(_alerts_in(spark, run, cfg, folders), f"{run.alerts_dir}/{into}", key=cfg.key, avg_col=cfg.avg_col)
+
+    return {"report": report, "alerts": alerts}
+
+
 def start_with_partitions(spark: SparkSession, writer, partitions: int | None):
     """Start a streaming query whose new state uses ``partitions`` partitions.
 
@@ -237,11 +264,7 @@ def run_monitor(
     Running again with the same ``checkpoint_dir`` resumes: files already
     read are skipped, open windows and breach memory are restored.
     """
-    run = MonitorRun(
-        report_dir=f"{out_dir}/report",
-        alerts_dir=f"{out_dir}/alerts",
-        checkpoint_dir=checkpoint_dir or f"{out_dir}/checkpoint",
-    )
+    run = MonitorRun.under(out_dir, checkpoint_dir)
     stream = finalised_windows(read_landed(spark, source_dir, cfg), cfg)
     writer = (
         stream.writeStream.outputMode("append")
@@ -335,11 +358,7 @@ def start_monitor(
     The query runs until stopped; reports and alerts appear under the run's
     folders batch by batch.
     """
-    run = MonitorRun(
-        report_dir=f"{out_dir}/report",
-        alerts_dir=f"{out_dir}/alerts",
-        checkpoint_dir=checkpoint_dir or f"{out_dir}/checkpoint",
-    )
+    run = MonitorRun.under(out_dir, checkpoint_dir)
     writer = (
         finalised_windows(read_landed(spark, source_dir, cfg), cfg)
         .writeStream.outputMode("append")
@@ -388,16 +407,20 @@ def drain(query, source_dir: str, markers: DataFrame, cfg: MonitorSettings = Mon
 def read_report(spark: SparkSession, run: MonitorRun, cfg: MonitorSettings = MonitorSettings(), *, alerts: bool = False) -> DataFrame:
     """All windows the run reported, with their ``batch_id``; ``alerts`` adds whether each raised one."""
     schema = f"{cfg.key} {cfg.key_type}, window_start TIMESTAMP, window_end TIMESTAMP, {cfg.avg_col} DOUBLE, n BIGINT"
-    schema += ", is_alert BOOLEAN" * alerts
-    try:
-        return spark.read.schema(schema).parquet(run.report_dir)
-    except AnalysisException as exc:  # no batch was ever reported
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema + ", batch_id INT")
+    schema += ", is_alert BOOLEAN" * alerts + ", batch_id INT"
+    folders = BatchLog(spark, run.commits_dir).folders("report")
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{run.report_dir}/{f}" for f in folders))
+
+
+def _alerts_in(spark: SparkSession, run: MonitorRun, cfg: MonitorSettings, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], alert_csv_schema(cfg.key, cfg.key_type, cfg.avg_col))
+    paths = [f"{run.alerts_dir}/{f}" for f in folders]
+    return read_alerts_csv(spark, paths, key=cfg.key, key_type=cfg.key_type, avg_col=cfg.avg_col)
 
 
 def read_alerts(spark: SparkSession, run: MonitorRun, cfg: MonitorSettings = MonitorSettings()) -> DataFrame:
     """All alerts the run logged, read back from the headed CSV with its schema."""
-    df = read_alerts_csv(spark, run.alerts_dir, key=cfg.key, key_type=cfg.key_type, avg_col=cfg.avg_col)
-    return df.select(cfg.key, "prev_window_start", "curr_window_start", cfg.avg_col)
+    return _alerts_in(spark, run, cfg, BatchLog(spark, run.commits_dir).folders("alerts"))
