@@ -13,6 +13,10 @@ runs of about 17 windows travel as two hashes: of the anchor and of the run's
 text.  Runs with equal text settle each other.  Only runs that share an anchor
 but not their text, which is where repeats begin and end, go through the suffix
 order, with their bytes.
+
+Where a very common passage begins or ends, each document has other text beside
+the same anchor.  Such an anchor's runs are put in order in parts of bounded size, and then
+the first windows of each part are compared with those of the others by their hashes.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedside.llm.substrings import SubstringHasher, mix
@@ -31,7 +35,8 @@ from bedside.session import materialize
 WINDOW = 50
 _ANCHOR = 16
 _BUCKET_BYTES = 8 << 20
-_SORTED = 1 << 19  # suffixes put in order at a time, unless one anchor has more
+_SORTED = 1 << 19  # suffixes put in order at a time, and one anchor's part more at most
+_PART = 1 << 14  # runs of one anchor put in order together
 # A run of windows travels as one number, start * 64 + windows; a run has at most 35.
 _RUN = "id long, place long"
 
@@ -86,8 +91,9 @@ def _send(buckets: int):
             start, run, anchor, text = (np.concatenate(c) for c in zip(*found))
             key = np.concatenate(ids)
             repeat, _ = _settle(key, anchor, text)
+            # Settled runs need not meet others, so a common passage doesn't gather them.
+            bucket = (np.where(repeat, mix(key.view(np.uint64)), anchor) % np.uint64(buckets)).astype(np.int64) * 2 + repeat
             # Within a bucket the upper half of an anchor is enough to tell most apart; their bytes decide later.
-            bucket = (anchor % np.uint64(buckets)).astype(np.int64) * 2 + repeat
             columns = key, start * 64 + run, (anchor >> np.uint64(32)).astype(np.uint32).view(np.int32), text.view(np.int64)
             order = np.argsort(bucket, kind="stable")
             cuts = np.r_[0, np.flatnonzero(np.diff(bucket[order])) + 1, len(order)]
@@ -100,22 +106,36 @@ def _send(buckets: int):
     return send
 
 
-def _meet(table: pa.Table) -> pa.Table:
+def _parts(anchor: np.ndarray, most: int) -> np.ndarray:
+    """Deal the runs of each anchor that has more than ``most`` into parts from 1 on; 0 for other runs."""
+    order = np.argsort(anchor, kind="stable")
+    first = np.searchsorted(anchor[order], anchor[order])
+    size = np.searchsorted(anchor[order], anchor[order], side="right") - first
+    part = np.empty(len(anchor), np.int32)
+    part[order] = np.where(size > most, 1 + (np.arange(len(anchor)) - first) // most, 0)
+    return part
+
+
+def _meet(most: int):
     """All runs of one bucket: the repeats (anchor null) and those that the suffix order must settle."""
-    flat = lambda rows, c: rows[c].combine_chunks().flatten().to_numpy()
-    settled = table.filter(pc.is_null(table["anchor"]))
-    rows = table.filter(pc.is_valid(table["anchor"]))
-    ids, place, anchor, text = (flat(rows, c) for c in ("id", "place", "anchor", "text"))
-    repeat, still_open = _settle(ids, anchor, text) if len(ids) else (np.empty(0, bool),) * 2
-    keep = repeat | still_open
-    whole = anchor.astype(np.int64) << 32 | (table["bucket"][0].as_py() & 0xFFFFFFFF)
-    known = flat(settled, "id"), flat(settled, "place")
-    anchors = pa.array(np.r_[whole[keep], np.zeros(len(known[0]), np.int64)], mask=np.r_[repeat[keep], np.ones(len(known[0]), bool)])
-    return pa.table({"id": np.r_[ids[keep], known[0]], "place": np.r_[place[keep], known[1]], "anchor": anchors})
 
+    def meet(table: pa.Table) -> pa.Table:
+        flat = lambda rows, c: rows[c].combine_chunks().flatten().to_numpy()
+        settled = table.filter(pc.is_null(table["anchor"]))
+        rows = table.filter(pc.is_valid(table["anchor"]))
+        ids, place, anchor, text = (flat(rows, c) for c in ("id", "place", "anchor", "text"))
+        repeat, still_open = _settle(ids, anchor, text) if len(ids) else (np.empty(0, bool),) * 2
+        whole = anchor.astype(np.int64) << 32 | (table["bucket"][0].as_py() & 0xFFFFFFFF)
+        known = np.r_[ids[repeat], flat(settled, "id")], np.r_[place[repeat], flat(settled, "place")]
+        anchors = pa.array(np.r_[whole[still_open], np.zeros(len(known[0]), np.int64)], mask=np.arange(still_open.sum() + len(known[0])) >= still_open.sum())
+        parts = np.r_[_parts(whole[still_open], most), np.zeros(len(known[0]), np.int32)]
+        return pa.table({"id": np.r_[ids[still_open], known[0]], "place": np.r_[place[still_open], known[1]], "anchor": anchors, "part": parts})
+
+    return meet
 
-def earlier_factors(texts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows of ``texts`` that a text of a smaller id has too, as (text, start).
+
+def earlier_factors(texts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For every window of ``texts``: text, start, whether a text of a smaller id has it too, and hash.
 
     Suffixes are ordered by their first 50 bytes and then by id.  The previous
     smaller position of a suffix is then the first one of its equals, and no
@@ -136,27 +156,39 @@ def earlier_factors(texts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np
     new[1:] = np.logical_or.reduce([k[order][1:] != k[order][:-1] for k in keys])
     own = ids[text][order]
     repeat = own > own[np.flatnonzero(new)][new.cumsum() - 1] if len(own) else new[:0]
-    return text[order][repeat], start[order][repeat], own[repeat]
+    window = np.zeros(len(order), np.uint64)
+    for k in keys:
+        window = mix((window ^ k[order]) * np.uint64(0x9FB21C651E98DF25) + np.uint64(1))
+    return text[order], start[order], repeat, window.view(np.int64)
 
 
 def _order_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated windows among the open runs; the runs of an anchor come one after another."""
+    """Repeated windows among the open runs (window null), and the first ones of an anchor's part.
+
+    The runs of an anchor's part come one after another.
+    """
     held: list[pa.RecordBatch] = []
     size = 0
 
     def flush(rows: pa.Table) -> pa.RecordBatch:
-        start = rows["start"].to_numpy()
-        text, at, ids = earlier_factors(rows["bytes"].to_pylist(), rows["id"].to_numpy())
-        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array((start[text] + at) * 64 + 1)], ["id", "place"])
+        start, ids = rows["start"].to_numpy(), rows["id"].to_numpy()
+        text, at, repeat, window = earlier_factors(rows["bytes"].to_pylist(), ids)
+        told = repeat | (rows["part"].to_numpy() > 0)[text]
+        text, at = text[told], at[told]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids[text]), pa.array((start[text] + at) * 64 + 1), pa.array(window[told], mask=repeat[told])], ["id", "place", "window"]
+        )
 
     for batch in batches:
         held.append(batch)
         size += batch.num_rows * 17
         if size >= _SORTED:
             rows = pa.Table.from_batches(held)
-            anchor = rows["anchor"].to_numpy()
-            whole = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on in the next batch
-            if whole:
+            anchor, part = rows["anchor"].to_numpy(), rows["part"].to_numpy()
+            # The last part may go on in the next batch.
+            others = np.flatnonzero((anchor != anchor[-1]) | (part != part[-1]))
+            if len(others):
+                whole = int(others[-1]) + 1
                 yield flush(rows.slice(0, whole))
                 held = rows.slice(whole).to_batches()
                 size = sum(b.num_rows for b in held) * 17
@@ -197,14 +229,18 @@ def remove_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text
     sent = rows.where(f"octet_length(text) >= {WINDOW}").mapInArrow(
         _send(total // _BUCKET_BYTES + 1), "bucket long, id array<long>, place array<long>, anchor array<int>, text array<long>"
     )
-    met = materialize(sent.groupBy("bucket").applyInArrow(_meet, f"{_RUN}, anchor long"), "shared-runs")
+    met = materialize(sent.groupBy("bucket").applyInArrow(_meet(_PART), f"{_RUN}, anchor long, part int"), "shared-runs")
 
     # Both joins below deal the texts by id, which Spark does once for the two.
     start, run = F.floor(F.col("place") / 64).cast("int"), (F.col("place") % 64).cast("int")
     still_open = met.where("anchor is not null").hint("merge")
-    pieces = rows.join(still_open, "id").select("anchor", "id", start.alias("start"), F.substring("text", start + 1, run + WINDOW - 1).alias("bytes"))
-    edges = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_order_suffixes, _RUN)
-    repeats = met.where("anchor is null").select("id", "place").union(edges).groupBy("id").agg(F.collect_list("place").alias("runs"))
+    pieces = rows.join(still_open, "id").select("anchor", "part", "id", start.alias("start"), F.substring("text", start + 1, run + WINDOW - 1).alias("bytes"))
+    ordered = pieces.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
+    edges = materialize(ordered.mapInArrow(_order_suffixes, f"{_RUN}, window long"), "ordered-windows")
+    # A window comes here once from each part of its anchor, but for repeats within a document.
+    firsts = edges.where("window is not null").withColumn("first", F.min("id").over(Window.partitionBy("window"))).where("id > first")
+    found = [t.select("id", "place") for t in (met.where("anchor is null"), edges.where("window is null"), firsts)]
+    repeats = found[0].union(found[1]).union(found[2]).groupBy("id").agg(F.collect_list("place").alias("runs"))
     cleaned = rows.join(repeats.hint("merge"), "id", "left").select("id", "text", "runs")
     nameless = every.where("id is null").select("id", "text", F.lit(None).cast("array<long>").alias("runs"))
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept binary"

@@ -33,9 +33,10 @@ def check(docs, texts: dict[int, str | None]) -> None:
     assert [i for i in want if got[i] != want[i]] == []
 
 
-@pytest.mark.parametrize("bucket_bytes", [8 << 20, 2000])
-def test_same_bytes_as_all_windows(spark, monkeypatch, bucket_bytes):
+@pytest.mark.parametrize("bucket_bytes,part", [(8 << 20, 1 << 14), (2000, 1 << 14), (2000, 3)])
+def test_same_bytes_as_all_windows(spark, monkeypatch, bucket_bytes, part):
     monkeypatch.setattr(repeated_text, "_BUCKET_BYTES", bucket_bytes)
+    monkeypatch.setattr(repeated_text, "_PART", part)
     rnd = random.Random(2)
     passages = [prose(i, 40) for i in range(6)] + ["é" * 60, "ab" * 80, "\x00" * 55]
     texts = [*ODD, *ODD, prose(9, 9)[:49], prose(9, 9)[:50], prose(9, 9)[:51], prose(9, 9)[:50]]
@@ -57,3 +58,18 @@ def test_empty_table_and_null_keys(spark):
     assert repeated_text.remove_repeated_text(docs.limit(0)).count() == 0
     nameless = repeated_text.remove_repeated_text(docs.withColumn("doc_id", F.lit(None).cast("long"))).collect()
     assert [r["n_removed"] for r in nameless] == [0, 0, 0]
+
+
+def test_no_task_orders_a_common_passage_alone(spark, monkeypatch):
+    """A passage that all documents share, each with its own text beside it, is put in order in small parts."""
+    monkeypatch.setattr(repeated_text, "_PART", 20)
+    tables = {}
+    materialize = repeated_text.materialize
+    monkeypatch.setattr(repeated_text, "materialize", lambda df, name: tables.setdefault(name, materialize(df, name)))
+    texts = [prose(100 + i, 15) + prose(1, 40) + prose(900 + i, 15) for i in range(300)]
+    check(documents(spark, texts).repartition(7), dict(enumerate(texts)))
+    runs = tables["shared-runs"].where("anchor is not null")
+    assert runs.groupBy("anchor").count().agg(F.max("count")).first()[0] > 100
+    assert runs.groupBy("anchor", "part").count().agg(F.max("count")).first()[0] <= 20
+    firsts = tables["ordered-windows"].where("window is not null")
+    assert firsts.groupBy("window").count().agg(F.max("count")).first()[0] <= 300 / 20 + 1
