@@ -196,6 +196,12 @@ def _order_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield flush(pa.Table.from_batches(held))
 
 
+def ordered_windows(pieces: DataFrame) -> DataFrame:
+    """The repeated windows of open runs, and the first ones of parts, which may have equals in other parts."""
+    dealt = pieces.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
+    return dealt.mapInArrow(_order_suffixes, f"{_RUN}, window long")
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -235,12 +241,11 @@ def remove_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text
     start, run = F.floor(F.col("place") / 64).cast("int"), (F.col("place") % 64).cast("int")
     still_open = met.where("anchor is not null").hint("merge")
     pieces = rows.join(still_open, "id").select("anchor", "part", "id", start.alias("start"), F.substring("text", start + 1, run + WINDOW - 1).alias("bytes"))
-    ordered = pieces.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-    edges = materialize(ordered.mapInArrow(_order_suffixes, f"{_RUN}, window long"), "ordered-windows")
-    # A window comes here once from each part of its anchor, but for repeats within a document.
-    firsts = edges.where("window is not null").withColumn("first", F.min("id").over(Window.partitionBy("window"))).where("id > first")
-    found = [t.select("id", "place") for t in (met.where("anchor is null"), edges.where("window is null"), firsts)]
-    repeats = found[0].union(found[1]).union(found[2]).groupBy("id").agg(F.collect_list("place").alias("runs"))
+    # A first window comes once from each part of its anchor, but for repeats within a document; repeats stand alone.
+    settled = F.col("window").isNull()
+    alike = Window.partitionBy(settled, F.coalesce("window", F.xxhash64("id", "place")))
+    edges = ordered_windows(pieces).withColumn("first", F.min("id").over(alike)).where(settled | (F.col("id") > F.col("first")))
+    repeats = met.where("anchor is null").select("id", "place").union(edges.select("id", "place")).groupBy("id").agg(F.collect_list("place").alias("runs"))
     cleaned = rows.join(repeats.hint("merge"), "id", "left").select("id", "text", "runs")
     nameless = every.where("id is null").select("id", "text", F.lit(None).cast("array<long>").alias("runs"))
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept binary"

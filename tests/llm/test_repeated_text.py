@@ -64,12 +64,13 @@ def test_no_task_orders_a_common_passage_alone(spark, monkeypatch):
     """A passage that all documents share, each with its own text beside it, is put in order in small parts."""
     monkeypatch.setattr(repeated_text, "_PART", 20)
     tables = {}
-    materialize = repeated_text.materialize
-    monkeypatch.setattr(repeated_text, "materialize", lambda df, name: tables.setdefault(name, materialize(df, name)))
+    for name in ("materialize", "ordered_windows"):
+        original = getattr(repeated_text, name)
+        monkeypatch.setattr(repeated_text, name, lambda *args, name=name, original=original: tables.setdefault(name, original(*args)))
     texts = [prose(100 + i, 15) + prose(1, 40) + prose(900 + i, 15) for i in range(300)]
     check(documents(spark, texts).repartition(7), dict(enumerate(texts)))
-    runs = tables["shared-runs"].where("anchor is not null")
+    runs = tables["materialize"].where("anchor is not null")
     assert runs.groupBy("anchor").count().agg(F.max("count")).first()[0] > 100
     assert runs.groupBy("anchor", "part").count().agg(F.max("count")).first()[0] <= 20
-    firsts = tables["ordered-windows"].where("window is not null")
+    firsts = tables["ordered_windows"].where("window is not null")
     assert firsts.groupBy("window").count().agg(F.max("count")).first()[0] <= 300 / 20 + 1
