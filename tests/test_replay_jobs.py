@@ -158,6 +158,13 @@ def test_tick_files_layout(spark):
     assert all(json.loads(line)["heart_rate"] == 70.0 for line in marker_rows)
 
 
+def test_full_replay_is_written_by_several_tasks(spark):
+    csv = rj.write_prepared(spark, rj.intake_prepared(spark, data_dir("sf0.01")))
+    written = spark.read.text(rj.write_replay(spark, csv, max_ticks=None)).selectExpr("tick", "_metadata.file_name AS name")
+    assert written.selectExpr("substring_index(name, '-', 2)").distinct().count() > 1
+    assert written.groupBy("tick").agg({"name": "approx_count_distinct"}).where("`approx_count_distinct(name)` > 1").isEmpty()
+
+
 def test_grouped_tick_files_give_the_same_alerts(spark):
     from bedside.operators.series import series_markers, tick_series
     from bedside.session import work_dir
